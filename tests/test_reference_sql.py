@@ -1,0 +1,43 @@
+"""Jobs that plain SQL can state, checked against that SQL run in DuckDB."""
+
+import pytest
+
+from feedlearn.plans import feed, monitor, records, registry
+from tests.compare import assert_same
+from tests.conftest import tables
+
+CASES = [
+    (records.label_distribution, records.LABEL_DISTRIBUTION_SQL),
+    (records.adhoc_sql_over_records, records.ADHOC_SQL_OVER_RECORDS_SQL),
+    (records.assemble_feature_vectors, records.ASSEMBLE_FEATURE_VECTORS_SQL),
+    (records.drop_incomplete_records, records.DROP_INCOMPLETE_RECORDS_SQL),
+    (records.records_after_cursor, records.RECORDS_AFTER_CURSOR_SQL),
+    (records.recompute_latency, records.RECOMPUTE_LATENCY_SQL),
+    (records.micro_batch_profile, records.MICRO_BATCH_PROFILE_SQL),
+    (records.ingest_gap_report, records.INGEST_GAP_REPORT_SQL),
+    (records.late_arrival_report, records.LATE_ARRIVAL_REPORT_SQL),
+    (records.label_mix_by_day, records.LABEL_MIX_BY_DAY_SQL),
+    (records.repeated_record_report, records.REPEATED_RECORD_REPORT_SQL),
+    (records.image_copy_groups, records.IMAGE_COPY_GROUPS_SQL),
+    (feed.topic_partition_offsets, feed.TOPIC_PARTITION_OFFSETS_SQL),
+    (feed.repeated_message_report, feed.REPEATED_MESSAGE_REPORT_SQL),
+    (feed.ingest_health_report, feed.INGEST_HEALTH_REPORT_SQL),
+    (monitor.monitor_tick_rates, monitor.MONITOR_TICK_RATES_SQL),
+    (monitor.monitor_reset_events, monitor.MONITOR_RESET_EVENTS_SQL),
+    (registry.registry_current_stages, registry.REGISTRY_CURRENT_STAGES_SQL),
+    (registry.champion_lookup, registry.CHAMPION_LOOKUP_SQL),
+    (registry.next_model_version, registry.NEXT_MODEL_VERSION_SQL),
+    (registry.promotion_replay, registry.PROMOTION_REPLAY_SQL),
+    (registry.production_tenure, registry.PRODUCTION_TENURE_SQL),
+    (registry.model_registry_view, registry.MODEL_REGISTRY_VIEW_SQL),
+    (registry.run_outcome_summary, registry.RUN_OUTCOME_SUMMARY_SQL),
+    (registry.model_accuracy_trend, registry.MODEL_ACCURACY_TREND_SQL),
+    (registry.parse_run_cursors, registry.PARSE_RUN_CURSORS_SQL),
+]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_reference_sql(spark, job, sql, scale):
+    folder = tables(scale)
+    assert_same(job(spark, folder), folder, sql)
