@@ -1,36 +1,38 @@
 """JSON message codec.
 
 Messages are UTF-8 JSON objects with members pixel_0 ... pixel_63, label and
-produce_timestamp. Decoding is strict about types, which Spark's typed JSON
-reader is not (it reads the string "NaN" as a number): every member is first
-read as its raw JSON text, and the text decides the value.
+produce_timestamp. Decoding is strict about types:
 
 * features and produce_timestamp: any JSON number as a double, the literals
   NaN, Infinity and -Infinity as such, anything else null;
 * label: an integer literal within 32 bits, anything else (3.0, "3") null;
 * a value that is not one JSON object gives null in every field.
+
+Spark's typed JSON reader gives exactly this, except that it also reads the
+strings "NaN" and "Infinity" as numbers. Each value is therefore parsed
+twice: typed, and as raw member text, where a JSON string comes back
+unquoted while the JSON reader writes the non-finite literals back quoted.
+A non-finite value whose raw text is unquoted came from a string and is
+dropped.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlearn.functions.records import FEATURES, LABEL, MESSAGE_FIELDS, PRODUCE_TS
+from feedlearn.functions.records import FEATURES, LABEL, MESSAGE_FIELDS, PRODUCE_TS, message_schema
 
-# Raw text of a JSON number, as the JSON reader writes it back.
 NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
-# Raw text of an integer literal.
-INTEGER_TEXT = r"^-?(0|[1-9][0-9]*)$"
-# The JSON reader writes the non-finite literals NaN, Infinity and -Infinity
-# back as quoted text; a JSON string holding those words comes back unquoted.
-NON_FINITE_TEXT = {'"NaN"': float("nan"), '"Infinity"': float("inf"), '"-Infinity"': float("-inf")}
+# Words the typed reader accepts as non-finite numbers when given as strings.
+NON_FINITE_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF"]
 
-RAW_SCHEMA = T.StructType([T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS])
-RAW_MAP = T.MapType(T.StringType(), T.StringType())
+TYPED_SCHEMA = message_schema()
+CORRUPT = "_corrupt_record"
+RAW_SCHEMA = T.StructType(
+    [T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
+)
 
 # Validation statuses, in the order they are tested.
 STATUSES = ["not_json", "not_object", "missing_field", "bad_type", "non_finite", "label_range", "ok"]
@@ -42,81 +44,109 @@ def message_text(value: str | Column = "value") -> Column:
     return v.cast("string")
 
 
+def typed_fields(value: str | Column = "value") -> Column:
+    """Struct of the 66 fields as read by the typed JSON reader."""
+    return F.from_json(message_text(value), TYPED_SCHEMA)
+
+
 def raw_fields(value: str | Column = "value") -> Column:
-    """Struct of the raw JSON text of each message field (null when absent)."""
-    return F.from_json(message_text(value), RAW_SCHEMA)
+    """Struct of the raw JSON text of each field (null when absent or null).
+    Its ``_corrupt_record`` is set when the value is not one JSON object
+    (invalid or truncated text, an array or a scalar)."""
+    return F.from_json(message_text(value), RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
 
 
-def decode_double(raw: Column) -> Column:
-    """JSON number or non-finite literal as a double; anything else null."""
-    expr = F.when(raw.rlike(NUMBER_TEXT), raw.cast("double"))
-    for text, number in NON_FINITE_TEXT.items():
-        expr = expr.when(raw == F.lit(text), F.lit(number))
-    return expr
+def strict_double(typed: Column, raw: Column) -> Column:
+    """A typed double, or null when it was read from a JSON string."""
+    return F.when(~raw.isin(*NON_FINITE_WORDS), typed)
 
 
-def decode_int(raw: Column) -> Column:
-    """Integer literal within 32 bits; anything else null."""
-    return F.when(raw.rlike(INTEGER_TEXT), raw.try_cast("int"))
+def strict_doubles(typed: Column, raw: Column, names: list[str]) -> Column:
+    """The named double fields as one array, strings dropped.
 
+    Only a message holding a non-finite word as a string needs the
+    per-element rule; every other message keeps the typed array as is.
+    """
+    t = F.array(*[typed[c] for c in names])
+    r = F.array(*[raw[c] for c in names])
+    words = F.array(*[F.lit(w) for w in NON_FINITE_WORDS])
+    fix = F.transform(F.arrays_zip(t.alias("t"), r.alias("r")), lambda p: strict_double(p["t"], p["r"]))
+    return F.when(F.coalesce(F.arrays_overlap(r, words), F.lit(False)), fix).otherwise(t)
 
-def decoded_fields(raw: str | Column = "raw") -> list[Column]:
-    """The 66 typed message fields from a raw-text struct column."""
-    r = F.col(raw) if isinstance(raw, str) else raw
-    cols = [decode_double(r[c]).alias(c) for c in FEATURES]
-    cols.append(decode_int(r[LABEL]).alias(LABEL))
-    cols.append(decode_double(r[PRODUCE_TS]).alias(PRODUCE_TS))
-    return cols
 
+def decode_columns() -> list[Column]:
+    """Decoded ``features`` array, ``label`` and ``produce_timestamp`` from
+    the ``_typed`` and ``_raw`` parse columns."""
+    typed, raw = F.col("_typed"), F.col("_raw")
+    return [
+        strict_doubles(typed, raw, FEATURES).alias("features"),
+        typed[LABEL].alias(LABEL),
+        strict_double(typed[PRODUCE_TS], raw[PRODUCE_TS]).alias(PRODUCE_TS),
+    ]
 
-def _json_scalar(text: Column) -> Column:
-    t = F.trim(text)
-    return (
-        t.rlike(NUMBER_TEXT)
-        | t.isin("true", "false", "null")
-        | t.rlike(r'^"([^"\\]|\\.)*"$')
-    )
 
+def with_parses(df, value: str = "value", keep: list | None = None):
+    """Project the typed and raw parses of ``value`` as ``_typed``/``_raw``."""
+    return df.select(*(keep or []), typed_fields(value).alias("_typed"), raw_fields(value).alias("_raw"))
 
-def validation_status(value: str | Column = "value") -> tuple[Column, Column]:
-    """Status of a message (first defect, or ok) and its count of null fields.
 
-    Returns ``(status, bad_fields)`` column expressions.
-    """
-    text = message_text(value)
-    members = F.from_json(text, RAW_MAP)
-    as_array = F.from_json(text, T.ArrayType(T.StringType()))
+def decode_frame(df, value: str = "value", keep: list[str] | None = None):
+    """``keep`` columns plus the decoded features, label and produce time.
+    Each parse is projected once, before the fields are read."""
+    keep = keep or []
+    return with_parses(df, value, keep).select(*keep, *decode_columns())
 
-    raw = {f: members[f] for f in MESSAGE_FIELDS}
-    typed = {f: decode_double(raw[f]) for f in FEATURES + [PRODUCE_TS]}
-    typed[LABEL] = decode_int(raw[LABEL])
 
-    def any_of(conds: list[Column]) -> Column:
-        return reduce(lambda a, b: a | b, conds)
+def _json_scalar(text: Column) -> Column:
+    t = F.trim(text)
+    return t.rlike(NUMBER_TEXT) | t.isin("true", "false", "null") | t.rlike(r'^"([^"\\]|\\.)*"$')
 
-    missing = any_of([raw[f].isNull() for f in MESSAGE_FIELDS])
-    bad_type = any_of([raw[f].isNotNull() & typed[f].isNull() for f in MESSAGE_FIELDS])
-    inf = float("inf")
-    non_finite = any_of(
-        [F.isnan(typed[f]) | (F.abs(typed[f]) == F.lit(inf)) for f in FEATURES + [PRODUCE_TS]]
-    )
-    label_range = ~typed[LABEL].between(0, 9)
-    is_object = members.isNotNull()
-    not_object = as_array.isNotNull() | _json_scalar(text)
 
+def validate_frame(df, value: str = "value", keep: list[str] | None = None):
+    """``keep`` columns plus ``status`` (the first defect, or ok) and
+    ``bad_fields`` (fields that decode to null) of every message.
+
+    Defects are found with whole-array functions over the 66 fields, no
+    per-field lambda: a field is missing when its raw text is null, badly
+    typed when present but decoded null.
+    """
+    keep = keep or []
+    parsed = df.select(
+        *keep,
+        message_text(value).alias("_text"),
+        typed_fields(value).alias("_typed"),
+        raw_fields(value).alias("_raw"),
+    )
+    typed, raw = F.col("_typed"), F.col("_raw")
+    doubles = strict_doubles(typed, raw, FEATURES + [PRODUCE_TS])
+    fields = parsed.select(
+        *keep,
+        "_text",
+        (raw.isNotNull() & raw[CORRUPT].isNull()).alias("_object"),
+        F.size(F.array_compact(F.array(*[raw[c] for c in MESSAGE_FIELDS]))).alias("_present"),
+        doubles.alias("_doubles"),
+        typed[LABEL].alias("_label"),
+    )
+    n_doubles = F.size(F.array_compact("_doubles"))
+    n_decoded = n_doubles + F.col("_label").isNotNull().cast("int")
+    non_finite = F.coalesce(
+        F.arrays_overlap("_doubles", F.array(*[F.lit(float(x)) for x in ("nan", "inf", "-inf")])), F.lit(False)
+    )
+    text, is_object = F.col("_text"), F.col("_object")
+    as_array = F.from_json(text, T.ArrayType(T.StringType()))
+    n_fields = len(MESSAGE_FIELDS)
     status = (
         F.when(text.isNull() | (F.length(text) == 0), F.lit("not_json"))
-        .when(~is_object & not_object, F.lit("not_object"))
+        .when(~is_object & (as_array.isNotNull() | _json_scalar(text)), F.lit("not_object"))
         .when(~is_object, F.lit("not_json"))
-        .when(missing, F.lit("missing_field"))
-        .when(bad_type, F.lit("bad_type"))
+        .when(F.col("_present") < F.lit(n_fields), F.lit("missing_field"))
+        .when(n_decoded < F.col("_present"), F.lit("bad_type"))
         .when(non_finite, F.lit("non_finite"))
-        .when(label_range, F.lit("label_range"))
+        .when(~F.col("_label").between(0, 9), F.lit("label_range"))
         .otherwise(F.lit("ok"))
     )
-    n_null = reduce(lambda a, b: a + b, [typed[f].isNull().cast("int") for f in MESSAGE_FIELDS])
-    bad_fields = F.when(is_object, n_null).otherwise(F.lit(len(MESSAGE_FIELDS)))
-    return status, bad_fields
+    bad_fields = F.when(is_object, F.lit(n_fields) - n_decoded).otherwise(F.lit(n_fields))
+    return fields.select(*keep, status.alias("status"), bad_fields.cast("int").alias("bad_fields"))
 
 
 def encode_message(fields: list[str] = MESSAGE_FIELDS) -> Column:

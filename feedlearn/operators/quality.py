@@ -2,9 +2,11 @@
 validating messages, topic offsets, send delays, and repeated content.
 
 Rows that repeat a topic position (topic, partition, offset) are copies, so
-per-message views first keep one row per position. That de-duplication is
-a hash aggregate with partial combining, safe when one position or one
-partition holds a large share of the rows.
+per-message views keep one row per position. Messages are parsed first and
+only the small parsed rows are de-duplicated, so the shuffle never carries
+message bytes; the de-duplication is a hash aggregate with partial
+combining, safe when one position or one partition holds a large share of
+the rows.
 """
 
 from __future__ import annotations
@@ -12,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedlearn.functions.codec import decode_double, decoded_fields, raw_fields, validation_status
+from feedlearn.functions.codec import decode_frame, validate_frame
 from feedlearn.functions.records import (
     FEATURES,
     INGEST_TS,
@@ -34,17 +36,12 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message decoded into its 66 typed fields, keyed by position."""
-    parsed = distinct_positions(messages).select(*POSITION, raw_fields("value").alias("raw"))
-    fields = parsed.select(*POSITION, *decoded_fields("raw"))
-    return fields.select(*POSITION, features_vector(), LABEL, PRODUCE_TS)
+    return distinct_positions(decode_frame(messages, "value", POSITION))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Status of every message (first defect, or ok) and its null fields."""
-    status, bad_fields = validation_status("value")
-    return distinct_positions(messages).select(
-        *POSITION, status.alias("status"), bad_fields.cast("int").alias("bad_fields")
-    )
+    return distinct_positions(validate_frame(messages, "value", POSITION))
 
 
 def partition_offsets(messages: DataFrame) -> DataFrame:
@@ -69,10 +66,10 @@ def partition_offsets(messages: DataFrame) -> DataFrame:
 def send_delays(messages: DataFrame, delay_ms: float = 60000.0) -> DataFrame:
     """Per topic partition: messages whose broker time trails the produce
     time inside the message by more than ``delay_ms``."""
-    raw = distinct_positions(messages).select(
-        "topic", "partition", "timestamp", raw_fields("value").alias("raw")
+    raw = distinct_positions(
+        decode_frame(messages, "value", POSITION + ["timestamp"]).select(*POSITION, "timestamp", PRODUCE_TS)
     )
-    produce = decode_double(F.col("raw")[PRODUCE_TS])
+    produce = F.col(PRODUCE_TS)
     finite = produce.isNotNull() & ~F.isnan(produce) & (F.abs(produce) != F.lit(float("inf")))
     delay = F.unix_millis("timestamp").cast("double") - produce * F.lit(1000.0)
     t = raw.select("topic", "partition", F.when(finite, delay).alias("delay"))

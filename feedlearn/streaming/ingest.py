@@ -12,8 +12,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlearn.functions.codec import decoded_fields, raw_fields
-from feedlearn.functions.records import INGEST_TS, LATENCY, PRODUCE_TS, RECORD_COLUMNS, RECORD_SCHEMA
+from feedlearn.functions.codec import decode_frame
+from feedlearn.functions.records import (
+    INGEST_TS,
+    LABEL,
+    LATENCY,
+    PRODUCE_TS,
+    RECORD_COLUMNS,
+    RECORD_SCHEMA,
+    widen,
+)
 from feedlearn.functions.timefmt import latency_ms
 from feedlearn.sources.topic import read_topic_stream
 
@@ -22,9 +30,9 @@ def to_records(messages: DataFrame, clock: Column | None = None, exact_latency:
     """Decode message values into the 66 fields, stamp the arrival time (one
     value per micro-batch by default) and derive the latency in ms."""
     arrival = clock if clock is not None else F.current_timestamp()
-    parsed = messages.select(raw_fields("value").alias("raw"), arrival.alias(INGEST_TS))
-    fields = parsed.select(*decoded_fields("raw"), INGEST_TS)
-    return fields.withColumn(LATENCY, latency_ms(INGEST_TS, PRODUCE_TS, exact=exact_latency)).select(
+    fields = decode_frame(messages.withColumn(INGEST_TS, arrival), "value", [INGEST_TS])
+    wide = fields.select(*widen("features"), LABEL, PRODUCE_TS, INGEST_TS)
+    return wide.withColumn(LATENCY, latency_ms(INGEST_TS, PRODUCE_TS, exact=exact_latency)).select(
         *RECORD_COLUMNS
     )
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlearn.functions.codec import validation_status
+from feedlearn.functions.codec import validate_frame
 from feedlearn.functions.records import INGEST_TS, LABEL, LATENCY, PRODUCE_TS
 
 BATCH = "_batch"
@@ -93,5 +93,5 @@ def running_label_counts(records: DataFrame) -> DataFrame:
 
 def defect_counts(messages: DataFrame) -> DataFrame:
     """Messages per (topic, validation status), every input row counted."""
-    status, _ = validation_status("value")
-    return messages.groupBy("topic", status.alias("status")).agg(F.count(F.lit(1)).alias("messages"))
+    statuses = validate_frame(messages, "value", ["topic"])
+    return statuses.groupBy("topic", "status").agg(F.count(F.lit(1)).alias("messages"))

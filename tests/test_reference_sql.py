@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlearn.plans import feed, monitor, records, registry
+from feedlearn.plans import feed, increments, monitor, records, registry, streams
 from tests.compare import assert_same
 from tests.conftest import tables
 
@@ -33,6 +33,13 @@ CASES = [
     (registry.run_outcome_summary, registry.RUN_OUTCOME_SUMMARY_SQL),
     (registry.model_accuracy_trend, registry.MODEL_ACCURACY_TREND_SQL),
     (registry.parse_run_cursors, registry.PARSE_RUN_CURSORS_SQL),
+    (increments.new_rows_since_champion, increments.NEW_ROWS_SINCE_CHAMPION_SQL),
+    (increments.capped_training_increment, increments.CAPPED_TRAINING_INCREMENT_SQL),
+    (increments.increment_schedule, increments.INCREMENT_SCHEDULE_SQL),
+    (increments.increment_label_balance, increments.INCREMENT_LABEL_BALANCE_SQL),
+    (streams.rolling_ingest_rate, streams.ROLLING_INGEST_RATE_SQL),
+    (streams.rolling_recent_latency, streams.ROLLING_RECENT_LATENCY_SQL),
+    (streams.stream_label_counts, streams.STREAM_LABEL_COUNTS_SQL),
 ]
 
 
