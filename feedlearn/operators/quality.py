@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlearn.functions.codec import decode_frame, validate_frame
+from feedlearn.sources.tables import spread
 from feedlearn.functions.records import (
     FEATURES,
     INGEST_TS,
@@ -36,12 +37,12 @@ def distinct_positions(messages: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """Every message decoded into its 66 typed fields, keyed by position."""
-    return distinct_positions(decode_frame(messages, "value", POSITION))
+    return distinct_positions(decode_frame(spread(messages), "value", POSITION))
 
 
 def validate_messages(messages: DataFrame) -> DataFrame:
     """Status of every message (first defect, or ok) and its null fields."""
-    return distinct_positions(validate_frame(messages, "value", POSITION))
+    return distinct_positions(validate_frame(spread(messages), "value", POSITION))
 
 
 def partition_offsets(messages: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def send_delays(messages: DataFrame, delay_ms: float = 60000.0) -> DataFrame:
     """Per topic partition: messages whose broker time trails the produce
     time inside the message by more than ``delay_ms``."""
     raw = distinct_positions(
-        decode_frame(messages, "value", POSITION + ["timestamp"]).select(*POSITION, "timestamp", PRODUCE_TS)
+        decode_frame(spread(messages), "value", POSITION + ["timestamp"]).select(*POSITION, "timestamp", PRODUCE_TS)
     )
     produce = F.col(PRODUCE_TS)
     finite = produce.isNotNull() & ~F.isnan(produce) & (F.abs(produce) != F.lit(float("inf")))

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from feedlearn.functions.records import FEATURES, INGEST_TS, LABEL, PRODUCE_TS, finite_features
 from feedlearn.operators import mlp
+from feedlearn.sources.tables import spread
 
 # Functions of this module run inside Python workers; ship them by value so
 # workers need no installed copy of the package.
@@ -56,8 +57,9 @@ def load_model(versions: DataFrame, model_name: str, version: int) -> Model:
 
 
 def scorable(records: DataFrame) -> DataFrame:
-    """Rows whose features are all present and finite."""
-    return records.where(finite_features())
+    """Rows whose features are all present and finite, spread over the
+    cluster when the input is narrow."""
+    return spread(records.where(finite_features()))
 
 
 def _features(pdf: pd.DataFrame) -> np.ndarray:

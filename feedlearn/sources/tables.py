@@ -52,6 +52,20 @@ def read_table(
         raise
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow input over the cluster before CPU-heavy row work.
+
+    A table stored as a few large row groups scans as a few tasks; when the
+    scan has fewer partitions than the cluster's default parallelism, rows
+    are dealt round-robin over that many. Wide inputs are left as they are,
+    so this adds no shuffle at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored record table (wide rows), empty when not yet written."""
     return read_table(spark, tables_dir, RECORDS, RECORD_SCHEMA)
