@@ -71,19 +71,29 @@ def clean_records(df: DataFrame, columns: list[str] = RECORD_COLUMNS) -> DataFra
     return df.na.drop(how="any", subset=columns)
 
 
-def _all(conditions: list[Column]) -> Column:
-    return reduce(lambda a, b: a & b, conditions)
+def no_nulls(names: list[str]) -> Column:
+    """No null among the columns."""
+    return F.size(F.array_compact(F.array(*[F.col(c) for c in names]))) == F.lit(len(names))
 
 
 def finite_features(names: list[str] = FEATURES) -> Column:
-    """All features present and finite: the rows a model can score."""
-    inf = float("inf")
-    return _all(
-        [
-            F.col(c).isNotNull() & ~F.isnan(F.col(c)) & (F.abs(F.col(c)) != F.lit(inf))
-            for c in names
-        ]
-    )
+    """All features present and finite: the rows a model can score.
+
+    One check over the feature array rather than a predicate per column, so
+    the generated code stays small; NaN sorts above infinity, and a null
+    element makes the check null, which counts as false.
+    """
+    vector = F.array(*[F.col(c) for c in names])
+    return F.coalesce(F.forall(vector, lambda x: F.abs(x) < F.lit(float("inf"))), F.lit(False))
+
+
+def is_clean(columns: list[str] = RECORD_COLUMNS, doubles: list[str] | None = None) -> Column:
+    """No null and no NaN in any record column, as a column expression (the
+    row filter ``clean_records`` uses Spark's own null/NaN count)."""
+    doubles = doubles or [c for c in columns if c not in (LABEL, INGEST_TS)]
+    others = [F.col(c).isNotNull() for c in columns if c not in doubles]
+    cond = no_nulls(doubles) & ~F.isnan(F.greatest(*[F.col(c) for c in doubles]))
+    return reduce(lambda a, b: a & b, others, cond)
 
 
 def valid_label(n_classes: int = N_CLASSES) -> Column:

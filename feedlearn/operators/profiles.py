@@ -17,31 +17,17 @@ from feedlearn.functions.records import (
     LABEL,
     LATENCY,
     PRODUCE_TS,
-    RECORD_COLUMNS,
     clean_records,
+    is_clean,
 )
 from feedlearn.functions.timefmt import latency_ms, seconds_between, utc_day, utc_floor
 
-def _is_clean() -> F.Column:
-    """No null and no NaN in any record column (the clean_records rule)."""
-    conds = []
-    for c in RECORD_COLUMNS:
-        cond = F.col(c).isNotNull()
-        if c not in (LABEL, INGEST_TS):
-            cond = cond & ~F.isnan(F.col(c))
-        conds.append(cond)
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def micro_batch_profile(records: DataFrame) -> DataFrame:
     """One row per arrival time (a micro-batch): size, clean rows, latency and
     produce-time range, and its share of the table."""
     per_batch = records.groupBy(INGEST_TS).agg(
         F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(_is_clean(), F.lit(1))).alias("clean_rows"),
+        F.count(F.when(is_clean(), F.lit(1))).alias("clean_rows"),
         F.avg(LATENCY).alias("avg_latency_ms"),
         F.max(LATENCY).alias("max_latency_ms"),
         F.min(PRODUCE_TS).alias("min_produce"),
