@@ -173,3 +173,24 @@ def test_cycle_skips_without_new_rows(spark):
     records = spark.read.parquet(f"{folder}/digit_records.parquet").where(F.lit(False))
     assert learning.run_cycle(log, records, "digit-mlp") is None
     assert log.appended_runs().count() == 0
+
+
+def test_streamed_shards_follow_their_sort_order(spark):
+    """Rows made up for the test; shards forced onto the streaming path."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(150, 64))
+    y = rng.integers(0, 10, size=150)
+    rows = [tuple(map(float, xi)) + (int(yi),) for xi, yi in zip(x, y)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label int")
+    cfg = training.TrainConfig(epochs=2, seed=4, shards=1, in_memory_rows=10)
+    res = training.train(df, cfg)
+    table, _, _ = training.prepare_training_set(df, cfg)
+    flat = mlp.init_params(list(cfg.layers), np.random.default_rng(cfg.seed))
+    m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
+    for epoch in (1, 2):
+        order = F.xxhash64(F.lit(cfg.seed), F.lit(epoch), F.col("_key"))
+        pdf = table.withColumn("_o", order).toPandas().sort_values(["_o", "_key"], kind="mergesort")
+        xs, ys = pdf[FEATURES].to_numpy(), pdf["label"].to_numpy()
+        flat, m, v, t, _ = mlp.adam_epoch(list(cfg.layers), flat, m, v, t, xs, ys, np.arange(len(pdf)))
+    np.testing.assert_allclose(res.weights, flat, rtol=1e-10, atol=1e-12)
+    assert len(res.epoch_losses) == 2
