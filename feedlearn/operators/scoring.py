@@ -13,7 +13,7 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,6 +175,31 @@ def version_accuracy(records: DataFrame, models: list[Model]) -> DataFrame:
     return out.groupBy("version").agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
 
 
+def accuracy_by(records: DataFrame, model: Model, key: Column, name: str) -> DataFrame:
+    """Rows and correct predictions of a model per value of ``key``; the key
+    is computed JVM-side, and each Arrow batch is reduced to one row per key
+    before the shuffle."""
+    layers, weights = model.layers, model.weights
+    n_classes = layers[-1]
+
+    def run(batches):
+        for pdf in batches:
+            ok, lab = _labels_in_range(pdf, n_classes)
+            pred = mlp.predict(mlp.logits(layers, weights, _features(pdf)))
+            part = pd.DataFrame({"_k": pdf["_k"], "rows": 1, "correct": (ok & (pred == lab)).astype(np.int64)})
+            yield part.groupby("_k", dropna=False, as_index=False).sum()
+
+    rows = scorable(records).select(*FEATURES, LABEL, key.alias("_k"))
+    schema = T.StructType(
+        [T.StructField("_k", rows.schema["_k"].dataType), T.StructField("rows", T.LongType()),
+         T.StructField("correct", T.LongType())]
+    )
+    partial = rows.mapInPandas(run, schema)
+    return partial.groupBy(F.col("_k").alias(name)).agg(
+        F.sum("rows").alias("rows"), F.sum("correct").alias("correct")
+    )
+
+
 def confusion_counts(records: DataFrame, model: Model) -> DataFrame:
     """Counts of (label, prediction) over all scorable rows, null and
     out-of-range labels kept as their own values."""

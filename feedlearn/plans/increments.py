@@ -179,3 +179,36 @@ def publish_sampled_messages(
     return spark.read.parquet(path).where(F.col("topic") == F.lit(topic)).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
+
+
+RETRAINING_BACKLOG_SQL = f"""
+WITH {CHAMPIONS_CTE},
+b AS (SELECT ingest_timestamp, count(*) AS n FROM digit_records WHERE {CLEAN} GROUP BY ingest_timestamp)
+SELECT c.model_name, c.champion_version, c.cursor,
+       coalesce(sum(b.n), 0)::BIGINT AS waiting_rows, count(b.ingest_timestamp) AS waiting_batches,
+       min(b.ingest_timestamp) AS oldest_waiting
+FROM champions c LEFT JOIN b ON b.ingest_timestamp > c.cursor
+GROUP BY c.model_name, c.champion_version, c.cursor
+"""
+
+
+def retraining_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per registered model: the clean rows and micro-batches stored after its
+    champion's cursor, and the oldest of them, to decide when a cycle is due.
+
+    Rows are first reduced to one row per micro-batch; the small set of model
+    cursors (one per model) is then broadcast against the batches."""
+    champs = registry.champions(
+        read_table(spark, tables_dir, VERSIONS),
+        read_table(spark, tables_dir, TRANSITIONS),
+        read_table(spark, tables_dir, RUNS),
+    ).select("model_name", "champion_version", "cursor")
+    batches = increments.batch_sizes(clean_records(read_records(spark, tables_dir))).select(
+        F.col("ingest_timestamp").alias("_ts"), F.col("rows").alias("_n")
+    )
+    joined = batches.join(F.broadcast(champs), F.col("_ts") > F.col("cursor"), "right")
+    return joined.groupBy("model_name", "champion_version", "cursor").agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("waiting_rows"),
+        F.count("_ts").alias("waiting_batches"),
+        F.min("_ts").alias("oldest_waiting"),
+    )

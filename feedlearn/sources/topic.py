@@ -57,7 +57,9 @@ def read_topic_stream(
     topics are filtered out.
     """
     if fmt == "kafka":
-        opts = {"subscribe": topic, "startingOffsets": "earliest", **(options or {})}
+        # Split topic partitions so a micro-batch uses the whole cluster.
+        parallelism = str(spark.sparkContext.defaultParallelism)
+        opts = {"subscribe": topic, "startingOffsets": "earliest", "minPartitions": parallelism, **(options or {})}
         return spark.readStream.format("kafka").options(**opts).load()
     if path is None:
         raise ValueError("a file topic needs a path")

@@ -194,3 +194,13 @@ def test_streamed_shards_follow_their_sort_order(spark):
         flat, m, v, t, _ = mlp.adam_epoch(list(cfg.layers), flat, m, v, t, xs, ys, np.arange(len(pdf)))
     np.testing.assert_allclose(res.weights, flat, rtol=1e-10, atol=1e-12)
     assert len(res.epoch_losses) == 2
+
+
+def test_champion_accuracy_by_day_adds_up(spark):
+    folder = tables("sf0.01")
+    days = models.champion_accuracy_by_day(spark, folder).collect()
+    total = models.version_accuracy(spark, folder).collect()
+    champ = champion_of(spark, folder, "digit-mlp")["version"]
+    want = [r for r in total if r["version"] == champ][0]
+    assert sum(r["rows"] for r in days) == want["rows"]
+    assert sum(r["correct"] for r in days) == want["correct"]

@@ -37,6 +37,7 @@ CASES = [
     (increments.capped_training_increment, increments.CAPPED_TRAINING_INCREMENT_SQL),
     (increments.increment_schedule, increments.INCREMENT_SCHEDULE_SQL),
     (increments.increment_label_balance, increments.INCREMENT_LABEL_BALANCE_SQL),
+    (increments.retraining_backlog, increments.RETRAINING_BACKLOG_SQL),
     (streams.rolling_ingest_rate, streams.ROLLING_INGEST_RATE_SQL),
     (streams.rolling_recent_latency, streams.ROLLING_RECENT_LATENCY_SQL),
     (streams.stream_label_counts, streams.STREAM_LABEL_COUNTS_SQL),
