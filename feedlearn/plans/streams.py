@@ -97,7 +97,7 @@ def stream_label_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_validation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running counts of message defects per topic as messages arrive."""
     out = run_dir(spark, "validation-counts")
-    messages = stream_parquet(spark, table_path(tables_dir, MESSAGES), FEED_SCHEMA)
+    messages = stream_parquet(spark, table_path(tables_dir, MESSAGES), FEED_SCHEMA, spread_single_file=True)
     agg = rolling.defect_counts(messages)
     rolling.run_update_aggregate(agg, f"{out}/results", f"{out}/checkpoint")
     return rolling.current_values(

@@ -31,15 +31,23 @@ def stream_parquet(
     path: str,
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
+    spread_single_file: bool = False,
 ) -> DataFrame:
-    """Parquet table (a directory or one file) as a streaming DataFrame."""
+    """Parquet table (a directory or one file) as a streaming DataFrame.
+
+    A single file is one task per micro-batch; with ``spread_single_file``
+    its rows are dealt round-robin over the cluster before row work.
+    """
     directory, name = _split_file(spark, path)
     reader = spark.readStream.schema(schema)
     if name is not None:
         reader = reader.option("pathGlobFilter", name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(directory)
+    stream = reader.parquet(directory)
+    if name is not None and spread_single_file:
+        stream = stream.repartition(spark.sparkContext.defaultParallelism)
+    return stream
 
 
 def read_topic_stream(
@@ -63,5 +71,5 @@ def read_topic_stream(
         return spark.readStream.format("kafka").options(**opts).load()
     if path is None:
         raise ValueError("a file topic needs a path")
-    stream = stream_parquet(spark, path, FEED_SCHEMA, max_files_per_trigger)
+    stream = stream_parquet(spark, path, FEED_SCHEMA, max_files_per_trigger, spread_single_file=True)
     return stream.where(F.col("topic") == F.lit(topic))
