@@ -26,8 +26,9 @@ cloudpickle.register_pickle_by_value(mlp)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-# Largest total of model parameters scored in one pass over the rows.
-MAX_PARAMS_PER_PASS = 20_000_000
+# Largest total of model parameters scored in one pass over the rows (16 MB of
+# doubles shipped with each task; more versions take more passes).
+MAX_PARAMS_PER_PASS = 2_000_000
 
 
 class Model:
