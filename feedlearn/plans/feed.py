@@ -9,7 +9,7 @@ from feedlearn.operators import health, quality
 from feedlearn.sources.tables import read_messages, read_records
 
 DEFAULT_TOPIC = "pixel-feed"
-# Reference time of the health report (epoch seconds): 2025-03-10 00:00:00 UTC.
+# Time the health report is taken at (epoch seconds): 2025-03-10 00:00:00 UTC.
 DEFAULT_AS_OF = 1741564800.0
 
 

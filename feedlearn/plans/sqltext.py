@@ -1,7 +1,7 @@
-"""Fragments for the reference SQL kept beside each job.
+"""Fragments of the SQL kept beside each job that states its result.
 
-The reference SQL states, in plain SQL over the tables registered as views
-under their names, what a job returns; tests run it in DuckDB and compare.
+That SQL says, in plain SQL over the tables registered as views under their
+names, what a job returns; tests run it in DuckDB and compare.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Compare a Spark result with reference SQL run in DuckDB over the tables."""
+"""Compare a Spark result with the SQL that states it, run in DuckDB over the tables."""
 
 from __future__ import annotations
 

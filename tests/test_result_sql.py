@@ -46,6 +46,6 @@ CASES = [
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, scale):
+def test_matches_result_sql(spark, job, sql, scale):
     folder = tables(scale)
     assert_same(job(spark, folder), folder, sql)
