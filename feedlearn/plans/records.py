@@ -14,7 +14,7 @@ from feedlearn.functions.records import INGEST_TS, RECORD_COLUMNS, clean_records
 from feedlearn.functions.timefmt import EPOCH_CURSOR
 from feedlearn.operators import analytics, increments, profiles, quality
 from feedlearn.plans.sqltext import CLEAN, EPOCH, FEATURE_LIST, RECORD_VIEW
-from feedlearn.sources.tables import read_records
+from feedlearn.sources.tables import read_records, spread
 
 LABEL_DISTRIBUTION_SQL = (
     "SELECT label, count(*) AS count FROM digit_records GROUP BY label ORDER BY label NULLS FIRST"
@@ -88,7 +88,7 @@ def recompute_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def encode_records_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each row's 66 message fields as the publisher's UTF-8 JSON object."""
-    return read_records(spark, tables_dir).select(INGEST_TS, encode_message().alias("value"))
+    return spread(read_records(spark, tables_dir)).select(INGEST_TS, encode_message().alias("value"))
 
 
 MICRO_BATCH_PROFILE_SQL = f"""
