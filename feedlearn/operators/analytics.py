@@ -20,8 +20,11 @@ def label_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def preview(records: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` rows, unchanged and unordered (a bare limit)."""
+def preview(records: DataFrame, n: int = 20, order_by: list | None = None) -> DataFrame:
+    """Any ``n`` rows, unchanged and unordered (a bare limit); with
+    ``order_by``, the first ``n`` in that order (a distributed top-k)."""
+    if order_by:
+        return records.orderBy(*order_by).limit(n)
     return records.limit(n)
 
 

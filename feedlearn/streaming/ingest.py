@@ -8,6 +8,8 @@ is lost and none is stored twice.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -97,3 +99,21 @@ def ingest_topic(
     if query.exception() is not None:
         raise query.exception()
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path)
+
+
+def produced_from_progress(progress: dict | None) -> int:
+    """Messages produced so far, from a running Kafka query's progress: the
+    sum over topic partitions of the source's latest end offsets (0 before
+    the first micro-batch)."""
+    if not progress:
+        return 0
+    total = 0
+    for source in progress.get("sources", []):
+        latest = source.get("latestOffset")
+        if isinstance(latest, str):
+            latest = json.loads(latest)
+        if isinstance(latest, dict):
+            for partitions in latest.values():
+                if isinstance(partitions, dict):
+                    total += sum(int(v) for v in partitions.values())
+    return total

@@ -151,3 +151,21 @@ def test_health_report_without_a_record_table(spark, tmp_path):
     assert (row["produced"], row["persisted"], row["sync_pct"], row["avg_latency_all_ms"]) == (15, 0, 0.0, None)
     empty = health.health_report(messages.limit(0), spark.createDataFrame([], RECORD_SCHEMA), "x", 0.0).first()
     assert (empty["produced"], empty["sync_pct"]) == (0, None)
+
+
+def test_produced_count_from_stream_progress():
+    from feedlearn.streaming.ingest import produced_from_progress
+
+    # A query progress record made up for the test, in the Kafka source's layout.
+    progress = {"sources": [{"description": "KafkaV2[Subscribe[pixel-feed]]",
+                             "latestOffset": '{"pixel-feed":{"0":1240,"1":17}}'}]}
+    assert produced_from_progress(progress) == 1257
+    assert produced_from_progress(None) == 0
+
+
+def test_ordered_preview_is_a_top_k(spark):
+    from feedlearn.operators.analytics import preview
+
+    df = spark.createDataFrame([(i % 7, i) for i in range(50)], "label int, x int")
+    top = preview(df, 5, [F.col("x").desc()]).collect()
+    assert [r["x"] for r in top] == [49, 48, 47, 46, 45]
