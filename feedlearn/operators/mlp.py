@@ -64,34 +64,39 @@ def cross_entropy(z: np.ndarray, y: np.ndarray) -> np.ndarray:
     return lse - z[np.arange(len(y)), y]
 
 
-def loss_and_grad(layers, flat: np.ndarray, x: np.ndarray, y: np.ndarray) -> tuple[float, np.ndarray]:
-    """Mean cross-entropy of a batch and its gradient (flat layout)."""
+def loss_and_grad(
+    layers, flat: np.ndarray, x: np.ndarray, y: np.ndarray, out: np.ndarray | None = None
+) -> tuple[float, np.ndarray]:
+    """Mean cross-entropy of a batch and its gradient (flat layout), written
+    into ``out`` when given."""
     params = unpack(layers, flat)
+    grad = np.empty_like(flat) if out is None else out
+    grads = unpack(layers, grad)
     acts = [x]
     h = x
     for i, (w, b) in enumerate(params):
         h = h @ w.T + b
         if i < len(params) - 1:
-            h = np.maximum(h, 0.0)
+            np.maximum(h, 0.0, out=h)
         acts.append(h)
     z = acts[-1]
     m = z.max(axis=1, keepdims=True)
     e = np.exp(z - m)
-    p = e / e.sum(axis=1, keepdims=True)
+    s = e.sum(axis=1, keepdims=True)
     n = len(y)
-    loss = float(np.mean(np.log(e.sum(axis=1)) + m[:, 0] - z[np.arange(n), y]))
-    delta = p
-    delta[np.arange(n), y] -= 1.0
+    rows = np.arange(n)
+    loss = float(np.mean(np.log(s[:, 0]) + m[:, 0] - z[rows, y]))
+    delta = e / s
+    delta[rows, y] -= 1.0
     delta /= n
-    grads = []
     for i in range(len(params) - 1, -1, -1):
         w, _ = params[i]
-        a = acts[i]
-        grads.append((delta.T @ a, delta.sum(axis=0)))
+        gw, gb = grads[i]
+        np.dot(delta.T, acts[i], out=gw)
+        delta.sum(axis=0, out=gb)
         if i > 0:
             delta = (delta @ w) * (acts[i] > 0)
-    grads.reverse()
-    return loss, np.concatenate([np.concatenate([gw.ravel(), gb]) for gw, gb in grads])
+    return loss, grad
 
 
 def adam_epoch(
@@ -111,17 +116,24 @@ def adam_epoch(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray, int, list[float]]:
     """One pass of mini-batch Adam over rows taken in ``order``; the last
     batch may be short. Returns parameters, moments, step count and the
-    mean loss of every batch."""
+    mean loss of every batch. Buffers are updated in place."""
     flat, m, v = flat.copy(), m.copy(), v.copy()
+    grad = np.empty_like(flat)
+    tmp = np.empty_like(flat)
     losses = []
     for start in range(0, len(order), batch_size):
         idx = order[start : start + batch_size]
-        loss, g = loss_and_grad(layers, flat, x[idx], y[idx])
+        loss, g = loss_and_grad(layers, flat, x[idx], y[idx], grad)
         t += 1
-        m = beta1 * m + (1 - beta1) * g
-        v = beta2 * v + (1 - beta2) * g * g
-        m_hat = m / (1 - beta1**t)
-        v_hat = v / (1 - beta2**t)
-        flat = flat - lr * m_hat / (np.sqrt(v_hat) + eps)
+        m *= beta1
+        m += (1 - beta1) * g
+        np.multiply(g, g, out=tmp)
+        v *= beta2
+        v += (1 - beta2) * tmp
+        step = lr / (1 - beta1**t)
+        np.sqrt(v, out=tmp)
+        tmp /= np.sqrt(1 - beta2**t)
+        tmp += eps
+        flat -= step * m / tmp
         losses.append(loss)
     return flat, m, v, t, losses

@@ -139,7 +139,7 @@ def test_four_shards_train_too(spark):
     from feedlearn.functions.records import clean_records, trainable
 
     rows = clean_records(spark.read.parquet(f"{folder}/digit_records.parquet")).where(trainable())
-    fit = learning.fit_and_score(rows, training.TrainConfig(epochs=3, shards=4), run_dir(spark, "test-shards"))
+    fit = learning.fit_and_score(rows, training.TrainConfig(epochs=3, shards=4))
     assert fit["result"].shards == 4
     assert fit["accuracy"] > 0.4
 
