@@ -86,7 +86,7 @@ class RegistryLog:
         appended = self._appended(name)
         if self.base_dir is None:
             return appended
-        base = read_table(self.spark, self.base_dir, name)
+        base = read_table(self.spark, self.base_dir, name, SCHEMAS[name])
         cols = [f.name for f in SCHEMAS[name].fields]
         return base.select(*cols).unionByName(appended.select(*cols))
 

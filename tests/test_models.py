@@ -204,3 +204,14 @@ def test_champion_accuracy_by_day_adds_up(spark):
     want = [r for r in total if r["version"] == champ][0]
     assert sum(r["rows"] for r in days) == want["rows"]
     assert sum(r["correct"] for r in days) == want["correct"]
+
+
+def test_cycle_on_an_empty_registry_trains_a_first_version(spark, tmp_path):
+    folder = tables("sf0.001")
+    log = RegistryLog(spark, str(tmp_path / "no-history"), run_dir(spark, "test-registry"))
+    records = spark.read.parquet(f"{folder}/digit_records.parquet")
+    row = learning.run_cycle(log, records, "fresh-model", max_rows=400)
+    assert row is not None
+    assert row[1] == 1
+    assert row[2].timestamp() == 0
+    assert row[-1] == (row[5] > 0.01)
