@@ -60,8 +60,13 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     are dealt round-robin over that many. Wide inputs are left as they are,
     so this adds no shuffle at scale.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access cannot tell; leave the input as it is.
+        return df
+    if partitions < target:
         return df.repartition(target)
     return df
 
