@@ -215,3 +215,11 @@ def test_cycle_on_an_empty_registry_trains_a_first_version(spark, tmp_path):
     assert row[1] == 1
     assert row[2].timestamp() == 0
     assert row[-1] == (row[5] > 0.01)
+
+
+def test_training_rejects_untrainable_rows(spark):
+    # Rows made up for the test: one label outside the class range.
+    rows = [tuple([0.5] * 64) + (3,), tuple([0.5] * 64) + (12,)]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label int")
+    with pytest.raises(ValueError, match="finite features"):
+        training.train(df, training.TrainConfig(epochs=1))

@@ -123,3 +123,29 @@ def test_ingest_jobs_store_the_topic(spark, job):
     messages = spark.read.parquet(f"{folder}/feed_messages.parquet").where(F.col("topic") == "pixel-feed")
     assert stored.count() == messages.count()
     assert stored.where(F.col("ingest_timestamp").isNull()).count() == 0
+
+
+def test_late_rows_update_their_window(spark):
+    """Rows made up for the test: the second micro-batch brings a row for a
+    window the first batch already reported, plus a new window."""
+    import datetime as dt
+
+    t0 = dt.datetime(2025, 3, 4, 10, 0, 0, tzinfo=dt.timezone.utc)
+    path = os.path.join(scratch(), "records")
+    row = tuple([1.0] * 64)
+
+    def batch(offsets):
+        return spark.createDataFrame(
+            [row + (3, 1741082400.0, t0 + dt.timedelta(seconds=s), 5.0) for s in offsets], RECORD_SCHEMA
+        )
+
+    work = scratch()
+    batch([1, 2, 3]).coalesce(1).write.mode("append").parquet(path)
+    stream = stream_parquet(spark, path, RECORD_SCHEMA, max_files_per_trigger=1)
+    rolling.run_update_aggregate(rolling.ingest_rate_windows(stream), f"{work}/results", f"{work}/ckpt")
+    batch([4, 25]).coalesce(1).write.mode("append").parquet(path)
+    stream = stream_parquet(spark, path, RECORD_SCHEMA, max_files_per_trigger=1)
+    rolling.run_update_aggregate(rolling.ingest_rate_windows(stream), f"{work}/results", f"{work}/ckpt")
+    got = rolling.current_values(spark, f"{work}/results", ["window_start"], ["rows"],
+                                 "window_start timestamp, rows bigint").orderBy("window_start").collect()
+    assert [r["rows"] for r in got] == [4, 1]
