@@ -82,6 +82,12 @@ EDGE = [
     message(pixel_5="NaN"),
     message(pixel_5=True),
     message(pixel_7=None),
+    message(pixel_2="3.0"),
+    message(produce_timestamp="1.5"),
+    message(pixel_2=[1]),
+    message(pixel_2={"a": 1}),
+    message(pixel_2=1.7976931348623157e308),
+    message().replace('"label": 3', '"label": -0'),
     message(extra="é" * 3000),
     message().replace('"pixel_1"', '"pixel\\u005f1"'),
     "  " + message() + "\n",
