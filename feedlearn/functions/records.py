@@ -15,6 +15,8 @@ LABEL = "label"
 PRODUCE_TS = "produce_timestamp"
 INGEST_TS = "ingest_timestamp"
 LATENCY = "latency_ms"
+# Optional partition column of the stored table: the UTC day of arrival.
+INGEST_DATE = "ingest_date"
 N_CLASSES = 10
 
 

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedlearn.functions.codec import decode_frame
 from feedlearn.functions.records import (
+    INGEST_DATE,
     INGEST_TS,
     LABEL,
     LATENCY,
@@ -24,7 +25,7 @@ from feedlearn.functions.records import (
     RECORD_SCHEMA,
     widen,
 )
-from feedlearn.functions.timefmt import latency_ms
+from feedlearn.functions.timefmt import latency_ms, utc_day
 from feedlearn.sources.topic import read_topic_stream
 
 
@@ -46,23 +47,30 @@ def start_ingest(
     available_now: bool = False,
     processing_time: str | None = None,
     query_name: str | None = None,
+    partition_by_date: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream from a streaming message DataFrame.
 
     ``available_now`` processes what the source holds at start, then stops;
     otherwise the query runs until stopped, with the default trigger or
     ``processing_time``. Timestamps are written as TIMESTAMP_MICROS so
-    readers can skip row groups on arrival-time filters.
+    readers can skip row groups on arrival-time filters. With
+    ``partition_by_date`` the table is partitioned by the UTC arrival day
+    (``ingest_date``), so cursor filters also prune whole partitions.
     """
     spark = messages.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+    rows = to_records(messages)
+    if partition_by_date:
+        rows = rows.withColumn(INGEST_DATE, utc_day(INGEST_TS))
     writer = (
-        to_records(messages)
-        .writeStream.format("parquet")
+        rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
     )
+    if partition_by_date:
+        writer = writer.partitionBy(INGEST_DATE)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -82,12 +90,15 @@ def ingest_topic(
     options: dict | None = None,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
+    partition_by_date: bool = False,
 ) -> DataFrame:
     """Run the ingest of one topic until the source is drained and return the
     stored table. With ``available_now`` the query stops by itself; else it
     runs continuously and is stopped once all available input is processed."""
     stream = read_topic_stream(spark, topic, source_path, fmt, options, max_files_per_trigger)
-    query = start_ingest(stream, table_path, checkpoint_path, available_now=available_now)
+    query = start_ingest(
+        stream, table_path, checkpoint_path, available_now=available_now, partition_by_date=partition_by_date
+    )
     try:
         if available_now:
             query.awaitTermination()

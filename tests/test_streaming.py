@@ -149,3 +149,20 @@ def test_late_rows_update_their_window(spark):
     got = rolling.current_values(spark, f"{work}/results", ["window_start"], ["rows"],
                                  "window_start timestamp, rows bigint").orderBy("window_start").collect()
     assert [r["rows"] for r in got] == [4, 1]
+
+
+def test_date_partitioned_table_prunes_on_the_cursor(spark):
+    from feedlearn.operators import increments
+    from feedlearn.sources.tables import read_records
+
+    folder = tables("sf0.001")
+    work = scratch()
+    ingest.ingest_topic(spark, "pixel-feed", f"{folder}/feed_messages.parquet", f"{work}/t/digit_records.parquet",
+                        f"{work}/ckpt", partition_by_date=True)
+    stored = read_records(spark, f"{work}/t")
+    assert "ingest_date" in stored.columns
+    cutoff = stored.agg(F.max("ingest_timestamp")).first()[0]
+    after = increments.rows_after(stored, F.lit(cutoff) - F.expr("INTERVAL 1 SECOND"))
+    text = after._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(ingest_date" in text
+    assert after.count() == stored.where(F.col("ingest_timestamp") > F.lit(cutoff) - F.expr("INTERVAL 1 SECOND")).count()
