@@ -48,6 +48,7 @@ def start_ingest(
     processing_time: str | None = None,
     query_name: str | None = None,
     partition_by_date: bool = False,
+    exact_latency: bool = False,
 ) -> StreamingQuery:
     """Start the ingest stream from a streaming message DataFrame.
 
@@ -57,10 +58,12 @@ def start_ingest(
     readers can skip row groups on arrival-time filters. With
     ``partition_by_date`` the table is partitioned by the UTC arrival day
     (``ingest_date``), so cursor filters also prune whole partitions.
+    ``exact_latency`` keeps the arrival time's microseconds in the latency
+    instead of cutting it to whole seconds.
     """
     spark = messages.sparkSession
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
-    rows = to_records(messages)
+    rows = to_records(messages, exact_latency=exact_latency)
     if partition_by_date:
         rows = rows.withColumn(INGEST_DATE, utc_day(INGEST_TS))
     writer = (

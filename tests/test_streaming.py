@@ -166,3 +166,15 @@ def test_date_partitioned_table_prunes_on_the_cursor(spark):
     text = after._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(ingest_date" in text
     assert after.count() == stored.where(F.col("ingest_timestamp") > F.lit(cutoff) - F.expr("INTERVAL 1 SECOND")).count()
+
+
+def test_exact_latency_keeps_microseconds(spark):
+    folder = tables("sf0.001")
+    work = scratch()
+    stream = stream_parquet(spark, f"{folder}/feed_messages.parquet", FEED_SCHEMA).where(F.col("topic") == "pixel-feed")
+    q = ingest.start_ingest(stream, f"{work}/t", f"{work}/ckpt", available_now=True, exact_latency=True)
+    q.awaitTermination()
+    stored = spark.read.parquet(f"{work}/t").where(F.col("produce_timestamp").isNotNull())
+    want = (F.unix_micros("ingest_timestamp") / 1e6 - F.col("produce_timestamp")) * 1000
+    assert stored.count() > 0
+    assert stored.where(F.abs(F.col("latency_ms") - want) > 1e-6).count() == 0
