@@ -132,7 +132,9 @@ def distinct_images(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     overall (label null), with exact row counts. HyperLogLog++ sketches are
     merged across tasks; ``rsd`` is the relative standard deviation."""
     clean = clean_records(records)
-    ident = F.array(*[F.col(c) for c in FEATURES])
+    # One 64-bit hash per vector feeds the sketch; negative zero is folded
+    # into zero so vectors equal as doubles hash alike.
+    ident = F.xxhash64(*[F.col(c) + F.lit(0.0) for c in FEATURES])
     grouped = clean.rollup(LABEL).agg(
         F.grouping(LABEL).alias("_all"),
         F.count(F.lit(1)).alias("rows"),
