@@ -60,3 +60,18 @@ def test_replay_leaves_one_production_version(spark, history):
         assert r["champion_before"] == champ
         if r["promoted"]:
             champ = r["accuracy"]
+
+
+@SETTINGS
+@given(rows=st.lists(st.tuples(st.sampled_from([0.0, -0.0, 1.0, 2.5]), st.sampled_from([0.0, 3.0]),
+                                st.integers(0, 9)), min_size=1, max_size=50),
+       parts=st.integers(1, 5))
+def test_copy_aware_split_depends_on_the_vector_only(spark, rows, parts):
+    df = spark.createDataFrame(rows, "a double, b double, label int")
+    out = sampling.copy_aware_split(df.repartition(parts), 0.8, seed=5, features=["a", "b"]).collect()
+    side = {}
+    for r in out:
+        key = (r["a"] + 0.0, r["b"] + 0.0)
+        side.setdefault(key, set()).add(r["split"])
+    assert all(len(s) == 1 for s in side.values())
+    assert len(out) == len(rows)
