@@ -16,8 +16,9 @@ LOWER[65:91] += 32
 SPACED = np.ones(256, bool)
 SPACED[[9, 10, 11, 12, 13, 32]] = False
 
-#: Bytes of words made of letters: a-z and everything outside ASCII, after lower-casing.
+#: Bytes of words without ASCII signs: digits, a-z and everything outside ASCII.
 LETTERS = np.zeros(256, bool)
+LETTERS[48:58] = True
 LETTERS[97:123] = True
 LETTERS[128:] = True
 
