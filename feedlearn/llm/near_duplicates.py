@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 from feedlearn.llm import words
 from feedlearn.llm.arrowmap import annotate, lists, text_bytes
 from feedlearn.llm.components import connected_components
+from feedlearn.llm.sharing import shared_keys
 from feedlearn.llm.tables import Workspace
 
 SKETCH_BYTES = 128
@@ -125,34 +126,6 @@ def sketches(docs: DataFrame, doc_id: str, text: str, width: int, share: tuple[i
     return annotate(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", make_work, fields, ["doc_id"])
 
 
-def shared_blocks(blocks: DataFrame) -> DataFrame:
-    """(key, set_id, first) for every set with a key that a smaller set_id, ``first``, has too.
-
-    Each task passes over its keys in order and remembers one row of the batch before.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last_key = last_first = None
-        for batch in batches:
-            keys, sets = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(2))
-            if len(keys) == 0:
-                continue
-            starts = np.ones(len(keys), bool)
-            starts[1:] = keys[1:] != keys[:-1]
-            firsts = sets[starts]
-            if keys[0] == last_key:
-                firsts[0] = last_first
-            first = firsts[np.cumsum(starts) - 1]
-            later = sets != first
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[later]) for x in (keys, sets, first)], names=["key", "set_id", "first"]
-            )
-            last_key, last_first = keys[-1], first[-1]
-
-    ordered = blocks.repartition("key").sortWithinPartitions("key", "set_id")
-    return ordered.mapInArrow(run, "key long, set_id long, first long")
-
-
 def close_in_tiles(rows: DataFrame, share: tuple[int, int]) -> DataFrame:
     """Pairs (a, b) of sets in one block and different components whose sketches allow a link.
 
@@ -230,8 +203,8 @@ def near_duplicate_classes(
     table = work.keep(sketches(docs, doc_id, text, width, share))
     sets = table.where("sketch IS NOT NULL").dropDuplicates(["set_id"]).select("set_id", "n_shingles", "sketch")
     blocks = table.where("size(keys) > 0").select(F.explode("keys").alias("key"), "set_id")
-    shared = work.keep(shared_blocks(blocks))
-    members = shared.select("key", F.explode(F.array("first", "set_id")).alias("set_id")).distinct()
+    shared = work.keep(shared_keys(blocks).withColumnRenamed("member", "set_id"))
+    members = shared.select("key", "set_id")
     candidates = members.select("set_id").distinct()
     chosen = table.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")).join(candidates, "set_id")
     texts = work.keep(
@@ -239,7 +212,7 @@ def near_duplicate_classes(
     )
     short = work.keep(sets.join(candidates, "set_id"))
 
-    stars = shared.groupBy(F.col("set_id").alias("b")).agg(F.min("first").alias("a"))
+    stars = shared.where("set_id != first").groupBy(F.col("set_id").alias("b")).agg(F.min("first").alias("a"))
     stars = work.keep(stars.select("a", "b"))
     links = work.keep(verified(stars, texts, width, share))
     joined = connected_components(links, work)

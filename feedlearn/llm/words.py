@@ -80,6 +80,18 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
     return mix(out)
 
 
+def hash_runs(data: np.ndarray, width: int) -> np.ndarray:
+    """64-bit hash of the ``width`` bytes from each position on that has as many."""
+    out = np.empty(len(data) - width + 1, np.uint64)
+    for low in range(0, len(out), _HASH_BYTES - width):
+        part = data[low : low + _HASH_BYTES - 1]
+        total = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_CODE[part] * _UP[: len(part)], out=total[1:])
+        n = len(part) - width + 1
+        out[low : low + n] = mix((total[width:] - total[:-width]) * _DOWN[:n])
+    return out
+
+
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each row's runs of ``width`` words, with repeats, and the rows' bounds.
 
