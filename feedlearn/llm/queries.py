@@ -119,14 +119,17 @@ def span_names(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def of_kinds(kinds: list[str]) -> Column:
+    return F.filter("secrets", lambda s: s["kind"].isin(kinds))
+
+
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credentials in each document: how many of each kind, and where."""
     found = find_credentials(read_table(spark, tables_dir, "documents"), keep=["doc_id"])
     kinds = [kind[0] for kind in KINDS]
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
-    sure = F.filter("secrets", lambda s: s["kind"].isin(kinds))
+    counts = [F.size(of_kinds([kind])).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select(
-        "doc_id", *counts, F.sha2(span_names(sure), 256).alias("base_sha256"), span_names(F.col("secrets")).alias("spans")
+        "doc_id", *counts, F.sha2(span_names(of_kinds(kinds)), 256).alias("base_sha256"), span_names(F.col("secrets")).alias("spans")
     )
 
 
