@@ -202,23 +202,37 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     empty result.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
+    # Of equal texts only the first is searched; the others go as a whole.
+    named = source.where("doc_id IS NOT NULL").select(
+        "doc_id",
+        F.xxhash64("text").alias("a"),
+        F.xxhash64(F.reverse("text")).alias("b"),
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("end"),
+    )
+    copies = (
+        named.join(named.groupBy("a", "b").agg(F.min("doc_id").alias("first")), ["a", "b"])
+        .where((F.col("doc_id") > F.col("first")) & (F.col("end") >= length))
+        .select("doc_id", F.lit(0).cast("long").alias("start"), "end")
+        .distinct()
+    )
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_blocks(batch, "text"):
                 found, row, _, _ = string_keys(data, offsets, length)
+                searched = part.column("end").is_null().to_numpy(zero_copy_only=False)[row]
+                found, row = found[searched], row[searched]
                 bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), lists(found.view(np.int64), bounds, pa.int64())], names=["doc_id", "keys"]
                 )
 
-    named = source.where("doc_id IS NOT NULL").mapInArrow(keys, "doc_id long, keys array<long>")
-    shared = shared_keys(named.select(F.explode("keys").alias("key"), "doc_id"))
+    # The joins with the texts deal them by doc_id alike, so Spark shuffles them once.
+    filed = source.join(copies, "doc_id", "left").select("doc_id", "text", "end").mapInArrow(keys, "doc_id long, keys array<long>")
+    shared = shared_keys(filed.select(F.explode("keys").alias("key"), "doc_id").where("doc_id IS NOT NULL"))
     wanted = shared.groupBy(F.col("member").alias("doc_id")).agg(F.collect_list("key").alias("keys"))
-    # Both joins deal the texts by doc_id alike, so Spark shuffles them once.
     pieces = (
         source.join(wanted, "doc_id", "left")
-        .where("keys IS NOT NULL")
         .select("doc_id", "text", "keys")
         .mapInArrow(lambda batches: _piece_rows(batches, length), "key long, doc_id long, start long, piece binary")
     )
@@ -232,7 +246,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             "doc_id long, start long, end long",
         )
     )
-    cuts = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
+    cuts = ranges.union(copies).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("cuts"))
     return (
         source.join(cuts, "doc_id", "left")
         .select("doc_id", "text", "cuts")
