@@ -6,8 +6,8 @@ context is shared out by the plain word probabilities, with a weight that makes
 context's probabilities sum to exactly one; what it leaves there is the probability
 of an unknown word.
 
-No table is sent to all tasks. Texts are dealt into chunks. A chunk first asks for the
-counts of its distinct words, which are summed in a table parted by word. Then it sends
+No table is sent to all tasks. Texts are dealt into chunks. A chunk first sends
+the counts of its distinct words to a table parted by word, and gets back their sums. Then it sends
 its distinct pairs, with their counts, to the parts of a table parted by context. A part
 gets all pairs of its contexts, so it works out their discounts and backoff weights and
 answers each chunk in the order of its question.
@@ -30,7 +30,8 @@ from feedlearn.llm.tables import Workspace
 _CHUNK_BYTES = 16 << 20
 _HELD_WORDS = 4_000_000
 _START, _END = np.uint64(1), np.uint64(2)  # stand for the edges of a text among the hashes of words
-_FOLLOWER_BITS = np.uint64(40)  # of a word's hash, enough to tell the followers of one context apart
+_FOLLOWER_BITS = np.uint64(40)  # tell the followers of one context apart
+_NUMBERS = ("part", "chunk", "n_words", "n_contexts", "n_pairs")
 
 
 def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -94,13 +95,11 @@ class WordModel:
         return np.where(n > 0, discounted(n, self.factors) / self.total, self.unknown)
 
 
-def context_table(
-    contexts: np.ndarray, keys: np.ndarray, n: np.ndarray, plain: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
+def context_table(contexts: np.ndarray, n: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of distinct (context, follower) pairs and backoff weights of the contexts.
 
-    ``contexts`` numbers the contexts from 0, in order; ``keys`` are the pairs'; ``n`` are
-    their counts, some of them 0, and ``plain`` the followers' probabilities without context.
+    ``contexts`` has the number of each pair's context, ascending from 0; ``n`` are the pairs'
+    counts, some of them 0, and ``plain`` the followers' probabilities without context.
     """
     factors = good_turing(np.bincount(np.minimum(n, 7), minlength=8)[:7])
     rows = int(contexts[-1]) + 1
@@ -113,11 +112,26 @@ def context_table(
 
 
 def _pack(*columns: np.ndarray) -> list[bytes]:
-    return [pa.compress(np.ascontiguousarray(c).tobytes(), "zstd", asbytes=True) for c in columns]
+    """Compressed numbers, with the first bytes of all before the second ones and so on."""
+    planes = (np.ascontiguousarray(c).view(np.uint8).reshape(len(c), c.itemsize).T for c in columns)
+    return [pa.compress(p.tobytes(), "zstd", asbytes=True) for p in planes]
 
 
 def _unpack(packed: bytes, n: int, kind: type) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed, n * np.dtype(kind).itemsize, "zstd", asbytes=True), kind)
+    size = np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(packed, n * size, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).reshape(n)
+
+
+def _steps(ordered: np.ndarray) -> np.ndarray:
+    """Ascending numbers as differences, which pack better; ``cumsum`` undoes it."""
+    return np.diff(ordered, prepend=np.uint64(0))
+
+
+def _ends(ordered: np.ndarray, parts: int) -> list[int]:
+    """Where each of ``parts`` equal ranges of 64-bit hashes begins and ends among ascending ones."""
+    edges = np.array([(part << 64) // parts for part in range(1, parts)], np.uint64)
+    return [0, *np.searchsorted(ordered, edges).tolist(), len(ordered)]
 
 
 def _numbered(contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -128,12 +142,13 @@ def _numbered(contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray,
 
 
 class Chunk:
-    """The pairs of a chunk of texts, with the counts of their words."""
+    """The words of a chunk of texts, and, once their counts are known, its pairs.
 
-    def __init__(self, texts: pa.Table, told: pa.Table, parts: int):
-        keys, n = told.column("key").to_numpy().view(np.uint64), told.column("n").to_numpy()
-        order = np.argsort(keys)
-        keys, n = np.append(keys[order], np.uint64(2**64 - 1)), np.append(n[order], 0)
+    A part of a table is a range of hashes, so what is in order is also in the order of parts.
+    """
+
+    def __init__(self, texts: pa.Table, parts: int):
+        self.parts = parts
         before, after, sizes = [], [], []
         self.ids = []
         for batch in texts.to_batches():
@@ -143,24 +158,46 @@ class Chunk:
                 after.append(np.insert(hashes, bounds[1:], _END))
                 sizes.append(np.diff(bounds) + 1)
                 self.ids.append(part.column("doc_id"))
-        self.sizes = np.concatenate(sizes)
+        self.sizes, self.before, self.after = map(np.concatenate, (sizes, before, after))
         self.row = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        after = np.concatenate(after)
-        at = np.searchsorted(keys, after)
-        self.count = np.where(keys[at] == after, n[at], 0)
-        self.contexts, self.keys, self.first, self.inverse = _numbered(np.concatenate(before), after >> np.uint64(24))
-        # Parts are ranges of contexts, so the order of the contexts is that of the parts too.
-        edges = [(part << 64) // parts for part in range(1, parts)]
-        self.context_ends = np.searchsorted(self.contexts, np.array(edges, np.uint64)).tolist()
-        self.context_ends = [0, *self.context_ends, len(self.contexts)]
-        number = self.keys >> _FOLLOWER_BITS
-        self.runs = np.bincount(number.astype(np.int64), minlength=len(self.contexts))
+        self.learns = texts.column("learns").to_numpy()[self.row]
+        self.words, self.word = np.unique(self.after, return_inverse=True)
+        self.word_ends = _ends(self.words, parts)
+
+    def read(self, replies: pa.Table, name: str, ends: list[int], kind: type) -> np.ndarray:
+        """The column ``name`` of the parts' replies, put together."""
+        out = np.zeros(ends[-1], kind)
+        for part, packed in zip(*(replies.column(c).to_pylist() for c in ("part", name)), strict=True):
+            low, high = ends[part : part + 2]
+            out[low:high] = _unpack(packed, high - low, kind)
+        return out
+
+    def pair_up(self, counts: np.ndarray) -> None:
+        """Number the distinct pairs; ``counts`` are those of ``words``."""
+        self.count = counts[self.word]
+        # A word's count tells it from others as well, so half of its hash will do.
+        follower = (self.after >> np.uint64(32)) | (np.minimum(self.count, 255).astype(np.uint64) << np.uint64(32))
+        self.contexts, self.keys, self.first, self.inverse = _numbered(self.before, follower)
+        self.context = (self.keys >> _FOLLOWER_BITS).astype(np.int64)
+        self.runs = np.bincount(self.context, minlength=len(self.contexts))
+        self.context_ends = _ends(self.contexts, self.parts)
         self.pair_ends = np.concatenate([[0], np.cumsum(self.runs)])[self.context_ends].tolist()
 
     def by_text(self, values: np.ndarray) -> np.ndarray:
         return np.bincount(self.row, values, len(self.sizes))
 
 
+def _table(rows: list[tuple], names: list[str]) -> pa.Table:
+    """Rows with the columns ``names``, each a number or packed ones."""
+    kinds = [pa.int64() if name in _NUMBERS else pa.binary() for name in names]
+    columns = zip(*rows, strict=True) if rows else [[] for _ in names]
+    return pa.table([pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True)], names=names)
+
+
+def _schema(names: list[str]) -> str:
+    return ", ".join(f"{name} {'long' if name in _NUMBERS else 'binary'}" for name in names)
+
+
 def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each row's doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
@@ -190,78 +227,81 @@ def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "do
 
     # Each step below groups the texts by chunk alike, so Spark shuffles them once.
     dealt = source.select(F.pmod(F.xxhash64("doc_id"), F.lit(parts)).alias("chunk"), "doc_id", "text", "learns")
+    texts = dealt.groupBy("chunk")
 
     def ask_words(table: pa.Table) -> pa.Table:
-        found = [np.array([_END])]
-        for batch in table.to_batches():
-            found += [np.unique(word_hashes(data, offsets)[0]) for _, data, offsets in text_blocks(batch, "text")]
-        keys = np.unique(np.concatenate(found)).view(np.int64)
-        return pa.table({"chunk": np.full(len(keys), table.column("chunk")[0].as_py()), "key": keys})
-
-    told = dealt.groupBy("chunk").applyInArrow(ask_words, "chunk long, key long").join(counts, "key").select("chunk", "key", "n")
-
-    def ask_pairs(texts: pa.Table, told: pa.Table) -> pa.Table:
-        if texts.num_rows == 0:
-            return pair_schema.empty_table()
-        chunk = Chunk(texts, told, parts)
-        learnt = texts.column("learns").to_numpy()[chunk.row]
-        n = np.bincount(chunk.inverse, learnt, len(chunk.keys)).astype(np.uint32)
-        follower = chunk.keys & ((np.uint64(1) << _FOLLOWER_BITS) - np.uint64(1))
-        count = chunk.count[chunk.first]
+        chunk = Chunk(table, parts)
+        n = np.bincount(chunk.word, chunk.learns, len(chunk.words)).astype(np.uint32)
         rows = []
         for part in range(parts):
-            c = slice(*chunk.context_ends[part : part + 2])
-            p = slice(*chunk.pair_ends[part : part + 2])
-            low, high = follower[p].astype(np.uint32), (follower[p] >> np.uint64(32)).astype(np.uint8)
-            packed = _pack(chunk.contexts[c], chunk.runs[c].astype(np.uint32), low, high, n[p], count[p])
-            rows.append((part, texts.column("chunk")[0].as_py(), c.stop - c.start, p.stop - p.start, *packed))
-        return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True), pair_schema, strict=True)], schema=pair_schema)
-
-    numbers, blobs = ["part", "chunk", "n_contexts", "n_pairs"], ["contexts", "runs", "low", "high", "n", "count"]
-    pair_schema = pa.schema([(x, pa.int64()) for x in numbers] + [(x, pa.binary()) for x in blobs])
-    asked = dealt.groupBy("chunk").cogroup(told.groupBy("chunk")).applyInArrow(
-        ask_pairs, ", ".join([f"{x} long" for x in numbers] + [f"{x} binary" for x in blobs])
-    )
+            own = slice(*chunk.word_ends[part : part + 2])
+            rows.append((part, table.column("chunk")[0].as_py(), own.stop - own.start, *_pack(_steps(chunk.words[own]), n[own])))
+        return _table(rows, word_names)
+
+    def count_words(table: pa.Table) -> pa.Table:
+        asked = table.to_pylist()
+        keys = [np.cumsum(_unpack(row["words"], row["n_words"], np.uint64), dtype=np.uint64) for row in asked]
+        n = np.concatenate([_unpack(row["n"], row["n_words"], np.uint32) for row in asked])
+        _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        total = np.bincount(inverse, n).astype(np.int64)[inverse] if len(n) else n.astype(np.int64)
+        ends = np.cumsum([len(k) for k in keys])[:-1]
+        return _table(
+            [(row["chunk"], row["part"], *_pack(own)) for row, own in zip(asked, np.split(total, ends), strict=True)], count_names
+        )
+
+    def ask_pairs(table: pa.Table, counts: pa.Table) -> pa.Table:
+        chunk = Chunk(table, parts)
+        chunk.pair_up(chunk.read(counts, "count", chunk.word_ends, np.int64))
+        n = np.bincount(chunk.inverse, chunk.learns, len(chunk.keys)).astype(np.uint32)
+        follower, count = chunk.keys.astype(np.uint32), chunk.count[chunk.first]
+        rows = []
+        for part in range(parts):
+            c, p = (slice(*ends[part : part + 2]) for ends in (chunk.context_ends, chunk.pair_ends))
+            packed = _pack(_steps(chunk.contexts[c]), chunk.runs[c].astype(np.uint32), follower[p], n[p], count[p])
+            rows.append((part, table.column("chunk")[0].as_py(), c.stop - c.start, p.stop - p.start, *packed))
+        return _table(rows, pair_names)
+
+    def weigh_pairs(table: pa.Table) -> pa.Table:
+        asked, contexts, followers, n, count = table.to_pylist(), [], [], [], []
+        for row in asked:
+            own = np.cumsum(_unpack(row["contexts"], row["n_contexts"], np.uint64), dtype=np.uint64)
+            contexts.append(own)
+            followers.append((own, _unpack(row["runs"], row["n_contexts"], np.uint32), _unpack(row["followers"], row["n_pairs"], np.uint32)))
+            n.append(_unpack(row["n"], row["n_pairs"], np.uint32))
+            count.append(_unpack(row["count"], row["n_pairs"], np.int64))
+        sizes, n, count = [len(x) for x in n], np.concatenate(n), np.concatenate(count)
+        follower = np.concatenate([x[2] for x in followers]).astype(np.uint64)
+        follower |= np.minimum(count, 255).astype(np.uint64) << np.uint64(32)
+        distinct, keys, first, inverse = _numbered(np.concatenate([np.repeat(own, runs) for own, runs, _ in followers]), follower)
+        p, weight = np.zeros(0), np.zeros(0)
+        if len(keys):
+            total = np.bincount(inverse, n, len(keys)).astype(np.int64)
+            p, weight = context_table((keys >> _FOLLOWER_BITS).astype(np.int64), total, plain(count[first]))
+        own_p = np.split(p[inverse].astype(np.float32), np.cumsum(sizes)[:-1])
+        return _table(
+            [
+                (row["chunk"], row["part"], *_pack(pairs, weight[np.searchsorted(distinct, own)]))
+                for row, own, pairs in zip(asked, contexts, own_p, strict=True)
+            ],
+            weight_names,
+        )
 
-    def answer(table: pa.Table) -> pa.Table:
-        contexts, followers, n, count, sizes = [], [], [], [], []
-        for row in table.to_pylist():
-            runs, k = _unpack(row["runs"], row["n_contexts"], np.uint32), row["n_pairs"]
-            own = _unpack(row["contexts"], row["n_contexts"], np.uint64)
-            contexts.append(np.repeat(own, runs))
-            followers.append(_unpack(row["low"], k, np.uint32) | (_unpack(row["high"], k, np.uint8).astype(np.uint64) << np.uint64(32)))
-            n.append(_unpack(row["n"], k, np.uint32))
-            count.append(_unpack(row["count"], k, np.int64))
-            sizes.append((row["chunk"], own))
-        distinct, keys, first, inverse = _numbered(np.concatenate(contexts), np.concatenate(followers))
-        if len(keys) == 0:
-            p, weight = np.zeros(0), np.zeros(0)
-        else:
-            total = np.bincount(inverse, np.concatenate(n), len(keys)).astype(np.int64)
-            number = (keys >> _FOLLOWER_BITS).astype(np.int64)
-            p, weight = context_table(number, keys, total, plain(np.concatenate(count)[first]))
-        rows, done = [], 0
-        for (chunk, own), pairs in zip(sizes, n, strict=True):
-            packed = _pack(p[inverse[done : done + len(pairs)]].astype(np.float32), weight[np.searchsorted(distinct, own)])
-            rows.append((chunk, table.column("part")[0].as_py(), *packed))
-            done += len(pairs)
-        return pa.table(dict(zip(["chunk", "part", "p", "weight"], map(list, zip(*rows, strict=True)), strict=True)))
-
-    answers = asked.groupBy("part").applyInArrow(answer, "chunk long, part long, p binary, weight binary")
-    both = told.unionByName(answers, allowMissingColumns=True)
-
-    def score(texts: pa.Table, replies: pa.Table) -> pa.Table:
-        if texts.num_rows == 0:
-            return texts.select(["doc_id"]).slice(0, 0)
-        is_word = pc.is_valid(replies.column("key"))
-        chunk = Chunk(texts, replies.filter(is_word), parts)
-        p, weight = np.zeros(len(chunk.keys)), np.zeros(len(chunk.contexts))
-        for row in replies.filter(pc.invert(is_word)).select(["part", "p", "weight"]).to_pylist():
-            for out, ends, name, kind in ((p, chunk.pair_ends, "p", np.float32), (weight, chunk.context_ends, "weight", float)):
-                low, high = ends[row["part"] : row["part"] + 2]
-                out[low:high] = _unpack(row[name], high - low, kind)
-        backed = weight[(chunk.keys >> _FOLLOWER_BITS).astype(np.int64)] * plain(chunk.count[chunk.first])
-        value = np.log10(np.where(p > 0, p, backed))
+    word_names, count_names = ["part", "chunk", "n_words", "words", "n"], ["chunk", "part", "count"]
+    pair_names = ["part", "chunk", "n_contexts", "n_pairs", "contexts", "runs", "followers", "n", "count"]
+    weight_names = ["chunk", "part", "p", "weight"]
+    counted = texts.applyInArrow(ask_words, _schema(word_names)).groupBy("part").applyInArrow(count_words, _schema(count_names))
+    asked = texts.cogroup(counted.groupBy("chunk")).applyInArrow(ask_pairs, _schema(pair_names))
+    weighed = asked.groupBy("part").applyInArrow(weigh_pairs, _schema(weight_names))
+    replies = counted.unionByName(weighed, allowMissingColumns=True)
+
+    def score(table: pa.Table, replies: pa.Table) -> pa.Table:
+        chunk = Chunk(table, parts)
+        is_count = pc.is_valid(replies.column("count"))
+        chunk.pair_up(chunk.read(replies.filter(is_count), "count", chunk.word_ends, np.int64))
+        weighed = replies.filter(pc.invert(is_count))
+        p = chunk.read(weighed, "p", chunk.pair_ends, np.float32)
+        weight = chunk.read(weighed, "weight", chunk.context_ends, float)
+        value = np.log10(np.where(p > 0, p, weight[chunk.context] * plain(chunk.count[chunk.first])))
         return pa.table(
             {
                 "doc_id": pa.chunked_array(chunk.ids),
@@ -274,6 +314,6 @@ def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "do
         )
 
     kind = source.schema["doc_id"].dataType.simpleString()
-    return dealt.groupBy("chunk").cogroup(both.groupBy("chunk")).applyInArrow(
+    return texts.cogroup(replies.groupBy("chunk")).applyInArrow(
         score, f"doc_id {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     )
