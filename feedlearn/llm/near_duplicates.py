@@ -12,7 +12,7 @@ in at most ``d`` elements, where ``d`` follows from the larger size:
    among the ``e`` emptiest of either.
 2. Sets that share a block are candidates. Within a block each set is first held
    against one other; only sets that are then still in different components are
-   compared with each other, by the Hamming distance of short sketches.
+   compared with each other, by the Hamming distance of short sketches, nearest first.
 3. Candidates are verified on their whole texts. Links give components.
 
 Equal sets count as one set throughout, however many documents have it.
@@ -126,11 +126,12 @@ def sketches(docs: DataFrame, doc_id: str, text: str, width: int, share: tuple[i
     return annotate(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", make_work, fields, ["doc_id"])
 
 
-def close_in_tiles(rows: DataFrame, share: tuple[int, int]) -> DataFrame:
+def close_in_tiles(rows: DataFrame, share: tuple[int, int], nearest_only: bool) -> DataFrame:
     """Pairs (a, b) of sets in one block and different components whose sketches allow a link.
 
     ``rows``: key, set_id, component, n_shingles, sketch, members (sets with the key).
-    A block of many sets is cut into tiles of some thousand sets against as many.
+    A block of many sets is cut into tiles of some thousand sets against as many. With
+    ``nearest_only``, a set gives one pair a tile at most.
     """
     parts = F.ceil(F.col("members") / _TILE)
     part = F.pmod(F.xxhash64("set_id"), parts)
@@ -157,7 +158,10 @@ def close_in_tiles(rows: DataFrame, share: tuple[int, int]) -> DataFrame:
                 near &= part[rest] != part[i]
             at = np.flatnonzero(near)
             apart = np.bitwise_count(bits[rest][at] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            at = at[apart <= most[at]] + i + 1
+            allowed = apart <= most[at]
+            at = at[allowed] + i + 1
+            if nearest_only and len(at):
+                at = at[[apart[allowed].argmin()]]
             found.append(np.stack([np.minimum(sets[at], sets[i]), np.maximum(sets[at], sets[i])]))
         pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
         return pa.table({"a": pairs[0], "b": pairs[1]})
@@ -217,20 +221,32 @@ def near_duplicate_classes(
     links = work.keep(verified(stars, texts, width, share))
     joined = connected_components(links, work)
 
-    labelled = short.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-        "component", F.coalesce("component", "set_id")
-    )
-    rows = members.join(labelled, "set_id")
-    mixed = (
-        rows.groupBy("key")
-        .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
-        .where("least < most")
-        .select("key", "members")
-    )
-    others = close_in_tiles(rows.join(mixed, "key"), share)
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = work.keep(verified(others.join(tested, ["a", "b"], "left_anti"), texts, width, share))
-    joined = connected_components(links.union(more), work)
+    # Components grow by their sets' nearest neighbours until that finds no more links. What is
+    # then still apart is compared in full; those are only pairs just short of the similarity.
+    nearest_only = True
+    while True:
+        labelled = short.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
+            "component", F.coalesce("component", "set_id")
+        )
+        rows = members.join(labelled, "set_id")
+        mixed = (
+            rows.groupBy("key")
+            .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
+            .where("least < most")
+            .select("key", "members")
+        )
+        others = close_in_tiles(rows.join(mixed, "key"), share, nearest_only)
+        pairs = work.keep(others.join(tested, ["a", "b"], "left_anti"))
+        more = work.keep(verified(pairs, texts, width, share))
+        tested = tested.union(pairs)
+        grown = not more.isEmpty()
+        if grown:
+            links = links.union(more)
+            joined = connected_components(links, work)
+        if not nearest_only:
+            break
+        nearest_only = grown
 
     classes = (
         table.where("n_shingles > 0")
