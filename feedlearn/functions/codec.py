@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from feedlearn.functions.records import FEATURES, LABEL, MESSAGE_FIELDS, PRODUCE_TS, message_schema
 
-NUMBER_TEXT = r"^-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
 # Words the typed reader accepts as non-finite numbers when given as strings.
 NON_FINITE_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF"]
 
@@ -38,22 +37,31 @@ RAW_SCHEMA = T.StructType(
 STATUSES = ["not_json", "not_object", "missing_field", "bad_type", "non_finite", "label_range", "ok"]
 
 
+STRICT = {"allowSingleQuotes": "false"}
+
+
 def message_text(value: str | Column = "value") -> Column:
-    """Message bytes decoded as UTF-8 text."""
+    """Message bytes as text, or null unless they are valid UTF-8 and exactly one JSON value.
+
+    The JSON reader stops after the first value. Inside an array, with a
+    mark after it, text that follows the value shows as further elements.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    return v.cast("string")
+    text = v.cast("string")
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"~"]')), T.ArrayType(T.StringType()), STRICT)
+    single = F.is_valid_utf8(text) & (F.size(elements) == 2) & (F.try_element_at(elements, F.lit(2)) == "~")
+    return F.when(single, text)
 
 
-def typed_fields(value: str | Column = "value") -> Column:
+def typed_fields(text: str | Column) -> Column:
     """Struct of the 66 fields as read by the typed JSON reader."""
-    return F.from_json(message_text(value), TYPED_SCHEMA)
+    return F.from_json(text, TYPED_SCHEMA, STRICT)
 
 
-def raw_fields(value: str | Column = "value") -> Column:
+def raw_fields(text: str | Column) -> Column:
     """Struct of the raw JSON text of each field (null when absent or null).
-    Its ``_corrupt_record`` is set when the value is not one JSON object
-    (invalid or truncated text, an array or a scalar)."""
-    return F.from_json(message_text(value), RAW_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    Its ``_corrupt_record`` is set when the value is not an object."""
+    return F.from_json(text, RAW_SCHEMA, {**STRICT, "columnNameOfCorruptRecord": CORRUPT})
 
 
 def strict_double(typed: Column, raw: Column) -> Column:
@@ -87,7 +95,8 @@ def decode_columns() -> list[Column]:
 
 def with_parses(df, value: str = "value", keep: list | None = None):
     """Project the typed and raw parses of ``value`` as ``_typed``/``_raw``."""
-    return df.select(*(keep or []), typed_fields(value).alias("_typed"), raw_fields(value).alias("_raw"))
+    texts = df.select(*(keep or []), message_text(value).alias("_text"))
+    return texts.select(*(keep or []), typed_fields("_text").alias("_typed"), raw_fields("_text").alias("_raw"))
 
 
 def decode_frame(df, value: str = "value", keep: list[str] | None = None):
@@ -97,11 +106,6 @@ def decode_frame(df, value: str = "value", keep: list[str] | None = None):
     return with_parses(df, value, keep).select(*keep, *decode_columns())
 
 
-def _json_scalar(text: Column) -> Column:
-    t = F.trim(text)
-    return t.rlike(NUMBER_TEXT) | t.isin("true", "false", "null") | t.rlike(r'^"([^"\\]|\\.)*"$')
-
-
 def validate_frame(df, value: str = "value", keep: list[str] | None = None):
     """``keep`` columns plus ``status`` (the first defect, or ok) and
     ``bad_fields`` (fields that decode to null) of every message.
@@ -111,11 +115,8 @@ def validate_frame(df, value: str = "value", keep: list[str] | None = None):
     typed when present but decoded null.
     """
     keep = keep or []
-    parsed = df.select(
-        *keep,
-        message_text(value).alias("_text"),
-        typed_fields(value).alias("_typed"),
-        raw_fields(value).alias("_raw"),
+    parsed = df.select(*keep, message_text(value).alias("_text")).select(
+        *keep, "_text", typed_fields("_text").alias("_typed"), raw_fields("_text").alias("_raw")
     )
     typed, raw = F.col("_typed"), F.col("_raw")
     doubles = strict_doubles(typed, raw, FEATURES + [PRODUCE_TS])
@@ -133,12 +134,10 @@ def validate_frame(df, value: str = "value", keep: list[str] | None = None):
         F.arrays_overlap("_doubles", F.array(*[F.lit(float(x)) for x in ("nan", "inf", "-inf")])), F.lit(False)
     )
     text, is_object = F.col("_text"), F.col("_object")
-    as_array = F.from_json(text, T.ArrayType(T.StringType()))
     n_fields = len(MESSAGE_FIELDS)
     status = (
-        F.when(text.isNull() | (F.length(text) == 0), F.lit("not_json"))
-        .when(~is_object & (as_array.isNotNull() | _json_scalar(text)), F.lit("not_object"))
-        .when(~is_object, F.lit("not_json"))
+        F.when(text.isNull(), F.lit("not_json"))
+        .when(~is_object, F.lit("not_object"))
         .when(F.col("_present") < F.lit(n_fields), F.lit("missing_field"))
         .when(n_decoded < F.col("_present"), F.lit("bad_type"))
         .when(non_finite, F.lit("non_finite"))

@@ -135,13 +135,10 @@ def distinct_images(records: DataFrame, rsd: float = 0.01) -> DataFrame:
     # One 64-bit hash per vector feeds the sketch; negative zero is folded
     # into zero so vectors equal as doubles hash alike.
     ident = F.xxhash64(*[F.col(c) + F.lit(0.0) for c in FEATURES])
-    grouped = clean.rollup(LABEL).agg(
-        F.grouping(LABEL).alias("_all"),
+    figures = [
         F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(ident, rsd).alias("distinct_images"),
-    )
-    return grouped.select(
-        F.when(F.col("_all") == 1, F.lit(None).cast("int")).otherwise(F.col(LABEL)).alias(LABEL),
-        "rows",
-        F.col("distinct_images").cast("bigint").alias("distinct_images"),
-    )
+        F.approx_count_distinct(ident, rsd).cast("bigint").alias("distinct_images"),
+    ]
+    # An aggregate without groups gives its row even when there are no clean rows.
+    overall = clean.agg(*figures).select(F.lit(None).cast("int").alias(LABEL), "rows", "distinct_images")
+    return clean.groupBy(LABEL).agg(*figures).union(overall)

@@ -64,6 +64,10 @@ def current_values(spark: SparkSession, results_path: str, keys: list[str], valu
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+#: Epoch seconds at the end of the year 9999, the last that timestamps print.
+LAST_SECOND = 253402300800.0
+
+
 def ingest_rate_windows(records: DataFrame, seconds: int = 10) -> DataFrame:
     """Rows per tumbling arrival-time window, aligned to the epoch."""
     w = F.window(INGEST_TS, f"{seconds} seconds")
@@ -76,10 +80,13 @@ def ingest_rate_windows(records: DataFrame, seconds: int = 10) -> DataFrame:
 
 
 def recent_latency_windows(records: DataFrame, length_s: int = 30, slide_s: int = 10) -> DataFrame:
-    """Rows and mean latency per sliding produce-time window."""
+    """Rows and mean latency per sliding produce-time window.
+
+    Produce times that are missing, not finite or beyond the year 9999 (such
+    as microseconds sent for seconds) belong to no window and are left out.
+    """
     produce = F.col(PRODUCE_TS)
-    finite = produce.isNotNull() & ~F.isnan(produce) & (F.abs(produce) != F.lit(float("inf")))
-    t = records.where(finite).withColumn("_produced", F.timestamp_micros((produce * 1e6).cast("bigint")))
+    t = records.where(F.abs(produce) < F.lit(LAST_SECOND)).withColumn("_produced", F.timestamp_micros((produce * 1e6).cast("bigint")))
     w = F.window("_produced", f"{length_s} seconds", f"{slide_s} seconds")
     return t.groupBy(w.alias("w")).agg(F.count(F.lit(1)).alias("rows"), F.avg(LATENCY).alias("avg_latency_ms")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "rows", "avg_latency_ms"

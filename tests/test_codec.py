@@ -171,3 +171,25 @@ def test_encode_writes_non_finite_literals(spark):
     )
     text = bytes(df.select(encode_message(["pixel_0", "pixel_1", "pixel_2", "label"])).first()[0]).decode()
     assert text == '{"pixel_0":NaN,"pixel_1":Infinity,"pixel_2":-Infinity,"label":null}'
+
+
+def test_only_one_json_object_in_valid_text_decodes(spark):
+    from feedlearn.functions.codec import decode_frame, validate_frame
+
+    # Deliberately corrupted messages, made up for the test.
+    good = b'{"label": 3}'
+    bad = {
+        good + b" x": "not_json",
+        good + good: "not_json",
+        good + b"," + good: "not_json",
+        b"{'label': 3}": "not_json",
+        b'{"label": 3, "x": "\xff"}': "not_json",
+        b"\n42\n": "not_object",
+        b"[1]": "not_object",
+        b" ": "not_json",
+    }
+    df = spark.createDataFrame([(bytearray(v),) for v in [good, *bad]], "value binary")
+    labels = {bytes(r.value): r.label for r in decode_frame(df, keep=["value"]).collect()}
+    assert labels == {good: 3} | dict.fromkeys(bad)
+    statuses = {bytes(r.value): r.status for r in validate_frame(df, keep=["value"]).collect()}
+    assert statuses == {good: "missing_field"} | bad

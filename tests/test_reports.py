@@ -149,3 +149,10 @@ def test_ingest_health_defaults(spark):
     n = spark.read.parquet(f"{folder}/digit_records.parquet").count()
     assert row["persisted"] == n
     assert row["sync_pct"] == row["persisted"] * 100.0 / row["produced"]
+
+
+def test_distinct_images_of_no_clean_rows_give_the_overall_row(spark):
+    from feedlearn.functions.records import RECORD_SCHEMA
+    from feedlearn.operators.profiles import distinct_images
+
+    assert [tuple(r) for r in distinct_images(spark.createDataFrame([], RECORD_SCHEMA)).collect()] == [(None, 0, 0)]

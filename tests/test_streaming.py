@@ -178,3 +178,11 @@ def test_exact_latency_keeps_microseconds(spark):
     want = (F.unix_micros("ingest_timestamp") / 1e6 - F.col("produce_timestamp")) * 1000
     assert stored.count() > 0
     assert stored.where(F.abs(F.col("latency_ms") - want) > 1e-6).count() == 0
+
+
+def test_oversized_produce_times_have_no_window(spark):
+    from feedlearn.streaming.rolling import recent_latency_windows
+
+    rows = [(1.0, 5.0), (1e14, 5.0), (float("nan"), 5.0), (float("inf"), 5.0), (None, 5.0)]
+    windows = recent_latency_windows(spark.createDataFrame(rows, "produce_timestamp double, latency_ms double")).collect()
+    assert len(windows) == 3 and {w.rows for w in windows} == {1}
