@@ -168,3 +168,24 @@ def reset_events(ticks: DataFrame) -> DataFrame:
         )
         out = m if out is None else out.unionByName(m)
     return out
+
+
+def partition_lag(messages: DataFrame, progress: DataFrame, topic: str) -> DataFrame:
+    """How far the ingest trails each partition of ``topic``.
+
+    ``progress`` has one row per micro-batch and partition; batches without
+    ``committed_at`` were not stored. A partition never stored counts from its
+    first message. The lag is negative when a topic was recreated.
+    """
+    ends = messages.where(F.col("topic") == topic).groupBy("topic", "partition").agg(
+        F.min("offset").alias("first_offset"), (F.max("offset") + 1).alias("end_offset")
+    )
+    stored = (
+        progress.where((F.col("topic") == topic) & F.col("committed_at").isNotNull())
+        .groupBy("topic", "partition")
+        .agg(F.max("last_offset").alias("stored_offset"))
+    )
+    next_offset = F.coalesce(F.col("stored_offset") + 1, F.col("first_offset"))
+    return ends.join(stored, ["topic", "partition"], "left").select(
+        "topic", "partition", "stored_offset", "end_offset", (F.col("end_offset") - next_offset).alias("lag")
+    )

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlearn.operators import health, quality
-from feedlearn.sources.tables import read_messages, read_records
+from feedlearn.sources.tables import read_messages, read_records, read_table
 
 DEFAULT_TOPIC = "pixel-feed"
 # Time the health report is taken at (epoch seconds): 2025-03-10 00:00:00 UTC.
@@ -36,6 +36,22 @@ def topic_partition_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.partition_offsets(read_messages(spark, tables_dir))
 
 
+FEED_PARTITION_LAG_SQL = """
+SELECT m.topic, m."partition", o.stored_offset, m.end_offset,
+       m.end_offset - coalesce(o.stored_offset + 1, m.first_offset) AS lag
+FROM (SELECT topic, "partition", min("offset") AS first_offset, max("offset") + 1 AS end_offset
+      FROM feed_messages WHERE topic = 'pixel-feed' GROUP BY topic, "partition") m
+LEFT JOIN (SELECT topic, "partition", max(last_offset) AS stored_offset
+           FROM ingest_offsets WHERE committed_at IS NOT NULL GROUP BY topic, "partition") o
+  ON m.topic = o.topic AND m."partition" = o."partition"
+"""
+
+
+def feed_partition_lag(spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC) -> DataFrame:
+    """Per partition of a topic: the newest offset stored, the end offset and the offsets still to store."""
+    return health.partition_lag(read_messages(spark, tables_dir), read_table(spark, tables_dir, "ingest_offsets"), topic)
+
+
 def send_delay_report(spark: SparkSession, tables_dir: str, delay_ms: float = 60000.0) -> DataFrame:
     """Per topic partition: messages sent long after they were produced."""
     return quality.send_delays(read_messages(spark, tables_dir), delay_ms)

@@ -13,6 +13,7 @@ import pandas as pd
 TABLES = [
     "digit_records",
     "feed_messages",
+    "ingest_offsets",
     "model_runs",
     "model_versions",
     "stage_transitions",

@@ -20,6 +20,7 @@ CASES = [
     (records.repeated_record_report, records.REPEATED_RECORD_REPORT_SQL),
     (records.image_copy_groups, records.IMAGE_COPY_GROUPS_SQL),
     (feed.topic_partition_offsets, feed.TOPIC_PARTITION_OFFSETS_SQL),
+    (feed.feed_partition_lag, feed.FEED_PARTITION_LAG_SQL),
     (feed.repeated_message_report, feed.REPEATED_MESSAGE_REPORT_SQL),
     (feed.ingest_health_report, feed.INGEST_HEALTH_REPORT_SQL),
     (monitor.monitor_tick_rates, monitor.MONITOR_TICK_RATES_SQL),
