@@ -126,6 +126,69 @@ def sketches(docs: DataFrame, doc_id: str, text: str, width: int, share: tuple[i
     return annotate(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", make_work, fields, ["doc_id"])
 
 
+def tile_starts(table: pa.Table) -> np.ndarray:
+    """Which rows of a table ordered by tile begin a tile."""
+    fresh = np.zeros(table.num_rows, bool)
+    fresh[:1] = True
+    for name in ("key", "low", "high"):
+        values = table.column(name).to_numpy()
+        fresh[1:] |= values[1:] != values[:-1]
+    return fresh
+
+
+def whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Tables of many tiles each; no tile is cut where a batch ends."""
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        starts = np.flatnonzero(tile_starts(held))
+        if len(starts) > 1:
+            yield held.slice(0, starts[-1])
+            held = held.slice(starts[-1])
+    if held is not None and held.num_rows:
+        yield held
+
+
+def near_in_tiles(table: pa.Table, share: tuple[int, int], nearest_only: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of sets of one tile and different components whose sketches allow a link.
+
+    Every row is held against the next one of its tile, then the one after, and so on,
+    for all tiles of the table at once.
+    """
+    sets, component, size, part, low, high = (
+        table.column(name).to_numpy() for name in ("set_id", "component", "n_shingles", "part", "low", "high")
+    )
+    bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
+    starts = np.flatnonzero(tile_starts(table))
+    end = np.repeat(np.append(starts[1:], len(sets)), np.diff(np.append(starts, len(sets))))
+    across = low != high
+    best = np.full(len(sets), SKETCH_BYTES * 8 + 1)
+    nearest = np.zeros(len(sets), np.int64)
+    found = [np.zeros((2, 0), np.int64)]
+    row, step = np.arange(len(sets)), 1
+    while len(row := row[row + step < end[row]]):
+        other = row + step
+        step += 1
+        most = allowed_difference(size[row] + size[other], share)
+        near = (component[row] != component[other]) & (np.abs(size[row] - size[other]) <= most)
+        near &= ~across[row] | (part[row] != part[other])
+        one, two, most = row[near], other[near], most[near]
+        apart = np.bitwise_count(bits[one] ^ bits[two]).sum(axis=1, dtype=np.int64)
+        allowed = apart <= most
+        if nearest_only:
+            allowed &= apart < best[one]
+            best[one[allowed]] = apart[allowed]
+            nearest[one[allowed]] = two[allowed]
+        else:
+            found.append(np.stack([one[allowed], two[allowed]]))
+    if nearest_only:
+        one = np.flatnonzero(best <= SKETCH_BYTES * 8)
+        found.append(np.stack([one, nearest[one]]))
+    one, two = sets[np.concatenate(found, axis=1)]
+    return np.minimum(one, two), np.maximum(one, two)
+
+
 def close_in_tiles(rows: DataFrame, share: tuple[int, int], nearest_only: bool) -> DataFrame:
     """Pairs (a, b) of sets in one block and different components whose sketches allow a link.
 
@@ -143,30 +206,14 @@ def close_in_tiles(rows: DataFrame, share: tuple[int, int], nearest_only: bool)
         .select("key", "low", "high", "part", "set_id", "component", "n_shingles", "sketch")
     )
 
-    def run(table: pa.Table) -> pa.Table:
-        sets, component, size, part = (
-            table.column(name).to_numpy() for name in ("set_id", "component", "n_shingles", "part")
-        )
-        bits = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint64).reshape(len(sets), -1)
-        across = table.column("low")[0].as_py() != table.column("high")[0].as_py()
-        found = []
-        for i in range(len(sets) - 1):
-            rest = slice(i + 1, None)
-            most = allowed_difference(size[i] + size[rest], share)
-            near = (component[rest] != component[i]) & (np.abs(size[rest] - size[i]) <= most)
-            if across:
-                near &= part[rest] != part[i]
-            at = np.flatnonzero(near)
-            apart = np.bitwise_count(bits[rest][at] ^ bits[i]).sum(axis=1, dtype=np.int64)
-            allowed = apart <= most[at]
-            at = at[allowed] + i + 1
-            if nearest_only and len(at):
-                at = at[[apart[allowed].argmin()]]
-            found.append(np.stack([np.minimum(sets[at], sets[i]), np.maximum(sets[at], sets[i])]))
-        pairs = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.table({"a": pairs[0], "b": pairs[1]})
-
-    return tiled.groupBy("key", "low", "high").applyInArrow(run, "a long, b long").distinct()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_tiles(batches):
+            a, b = near_in_tiles(table, share, nearest_only)
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+
+    tile = ["key", "low", "high"]
+    ordered = tiled.repartition(*tile).sortWithinPartitions(*tile, "set_id")
+    return ordered.mapInArrow(run, "a long, b long").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, width: int, share: tuple[int, int]) -> DataFrame:
