@@ -37,6 +37,7 @@ from feedlearn.llm.tables import Workspace
 SKETCH_BYTES = 128
 _BAND_GROWTH = 1.5
 _TILE = 4096
+_FEW = 8  # links found in a pass are few when below this part of all
 
 
 def allowed_difference(total: int | np.ndarray, share: tuple[int, int]):
@@ -269,31 +270,31 @@ def near_duplicate_classes(
     joined = connected_components(links, work)
 
     tested = stars.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    # Components grow by their sets' nearest neighbours until that finds no more links. What is
-    # then still apart is compared in full; those are only pairs just short of the similarity.
-    nearest_only = True
+    # Components grow by their sets' nearest neighbours until that finds few more links. What is
+    # then still apart is compared in full; those are mostly pairs just short of the similarity.
+    nearest_only, known = True, links.count()
     while True:
-        labelled = short.join(joined.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
-            "component", F.coalesce("component", "set_id")
-        )
-        rows = members.join(labelled, "set_id")
+        labels = joined.withColumnRenamed("node", "set_id")
+        rows = members.join(labels, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
         mixed = (
             rows.groupBy("key")
             .agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("members"))
             .where("least < most")
             .select("key", "members")
         )
-        others = close_in_tiles(rows.join(mixed, "key"), share, nearest_only)
+        # Only sets with such a key need their sketches.
+        others = close_in_tiles(rows.join(mixed, "key").join(short, "set_id"), share, nearest_only)
         pairs = work.keep(others.join(tested, ["a", "b"], "left_anti"))
         more = work.keep(verified(pairs, texts, width, share))
         tested = tested.union(pairs)
-        grown = not more.isEmpty()
-        if grown:
+        added = more.count()
+        known += added
+        if added:
             links = links.union(more)
             joined = connected_components(links, work)
         if not nearest_only:
             break
-        nearest_only = grown
+        nearest_only = added * _FEW > known
 
     classes = (
         table.where("n_shingles > 0")
