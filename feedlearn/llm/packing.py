@@ -35,6 +35,8 @@ class WordTokenizer:
     _MOST_KNOWN = 2_000_000
 
     def __init__(self, path: str):
+        # A Spark task has one core; further threads would only contend with other tasks.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
@@ -60,7 +62,9 @@ class WordTokenizer:
         unknown[inside] = self.known[place[inside]] != hashes[inside]
         if unknown.any():
             raw = data.tobytes()
-            texts = [raw[starts[i] : ends[i]].decode("utf-8", "replace") for i in first[unknown]]
+            new = first[unknown]
+            spans = zip(starts[new].tolist(), ends[new].tolist(), strict=True)
+            texts = [raw[start:end].decode("utf-8", "replace") for start, end in spans]
             made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             self._learn(hashes[unknown], made)
             place = np.searchsorted(self.known, hashes)
