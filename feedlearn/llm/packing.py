@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +27,36 @@ from feedlearn.llm.arrowmap import text_blocks
 GROUP_PIECES = 8192
 
 
+_CLOSING = np.isin(np.arange(256), list(b".,;:!?"))
+_ASCII_LETTERS = np.isin(np.arange(256) | 32, np.arange(97, 123)) & (np.arange(256) < 128)
+
+
+def fold_case(data: np.ndarray) -> np.ndarray:
+    """A-Z in lower case, save before other than ASCII, with which a letter may make up one character."""
+    plain = np.ones(len(data), bool)
+    plain[:-1] = data[1:] < 128
+    return np.where(plain, words.LOWER[data], data)
+
+
+def part_closing_signs(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The spans of words and the texts' bounds, with a sign that closes a word as a word of its own."""
+    closed = (ends - starts > 1) & _CLOSING[data[ends - 1]] & _ASCII_LETTERS[data[ends - 2]]
+    at = np.flatnonzero(closed)
+    signs = ends[at] - 1
+    before = np.concatenate([[0], np.cumsum(closed)])
+    return np.insert(starts, at + 1, signs), np.insert(ends, at, signs), rows + before[rows]
+
+
 class WordTokenizer:
-    """Token ids of many texts at once, for tokenizers that never join over white space.
+    """Token ids of many texts at once, for tokenizers that fold case and never join over white space or after a word.
 
-    Each distinct run of characters between ASCII white space is tokenized once per task.
+    Each distinct run of characters between ASCII white space is tokenized once.
     """
 
     _MOST_KNOWN = 2_000_000
+    _TOGETHER = 512
 
     def __init__(self, path: str):
         # A Spark task has one core; further threads would only contend with other tasks.
@@ -50,7 +74,11 @@ class WordTokenizer:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts one after the other, and the texts' bounds."""
-        starts, ends, rows = words.word_spans(data, offsets, words.SPACED)
+        raw = data.tobytes()
+        if b"<|" not in raw:  # the names of special tokens are told by their case
+            data = fold_case(data)
+            raw = data.tobytes()
+        starts, ends, rows = part_closing_signs(data, *words.word_spans(data, offsets, words.SPACED))
         if len(starts) == 0:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
         hashes, first, word = np.unique(words.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
@@ -61,12 +89,9 @@ class WordTokenizer:
         inside = place < len(self.known)
         unknown[inside] = self.known[place[inside]] != hashes[inside]
         if unknown.any():
-            raw = data.tobytes()
             new = first[unknown]
             spans = zip(starts[new].tolist(), ends[new].tolist(), strict=True)
-            texts = [raw[start:end].decode("utf-8", "replace") for start, end in spans]
-            made = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            self._learn(hashes[unknown], made)
+            self._learn(hashes[unknown], [raw[start:end].decode("utf-8", "replace") for start, end in spans])
             place = np.searchsorted(self.known, hashes)
         entry = self.at[place][word]
         begin, length = self.bounds[entry], self.bounds[entry + 1] - self.bounds[entry]
@@ -74,14 +99,26 @@ class WordTokenizer:
         source = np.repeat(begin - total[:-1], length) + np.arange(total[-1])
         return self.ids[source], total[rows]
 
-    def _learn(self, hashes: np.ndarray, made: list[list[int]]) -> None:
-        entries = np.arange(len(made)) + len(self.bounds) - 1
+    def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Tokenize new words, several hundred a call."""
+        made, lengths = [self.ids], []
+        parts = [texts[low : low + self._TOGETHER] for low in range(0, len(texts), self._TOGETHER)]
+        encoded = self.tokenizer.encode_batch(parts, is_pretokenized=True, add_special_tokens=False)
+        for part, found in zip(parts, encoded, strict=True):
+            made.append(np.array(found.ids, np.uint32))
+            lengths.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(part)))
+        entries = np.arange(len(texts)) + len(self.bounds) - 1
         known, at = np.concatenate([self.known, hashes]), np.concatenate([self.at, entries])
         order = np.argsort(known, kind="stable")
         self.known, self.at = known[order], at[order]
-        flat = np.fromiter((i for ids in made for i in ids), np.uint32)
-        self.ids = np.concatenate([self.ids, flat])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum([len(ids) for ids in made])])
+        self.ids = np.concatenate(made)
+        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate(lengths))])
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python process, which keeps the words it knows from one task to the next."""
+    return WordTokenizer(path)
 
 
 class RoomTree:
@@ -159,7 +196,7 @@ def pack_documents(
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(path)
+        encoder = word_tokenizer(path)
         for batch in batches:
             for part, data, offsets in text_blocks(batch, "text"):
                 ids, bounds = encoder.encode(data, offsets)
