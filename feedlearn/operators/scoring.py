@@ -12,6 +12,8 @@ from __future__ import annotations
 import sys
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,12 +67,19 @@ def _features(pdf: pd.DataFrame) -> np.ndarray:
     return pdf[FEATURES].to_numpy(dtype=np.float64)
 
 
+def _feature_columns(batch: pa.RecordBatch) -> np.ndarray:
+    return np.column_stack([batch.column(name).to_numpy(zero_copy_only=False) for name in FEATURES])
+
+
 def _labels_in_range(pdf: pd.DataFrame, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
     lab = pdf[LABEL]
     ok = lab.notna().to_numpy() & lab.fillna(-1).between(0, n_classes - 1).to_numpy()
     return ok, lab.fillna(-1).astype(np.int64).to_numpy()
 
 
+# Copied as Arrow columns: pandas would turn a NaN produce time into null.
+COPIED = [LABEL, PRODUCE_TS, INGEST_TS]
+
 LOGITS_SCHEMA = T.StructType(
     [
         T.StructField(LABEL, T.IntegerType()),
@@ -86,14 +95,13 @@ def score_logits(records: DataFrame, model: Model) -> DataFrame:
     layers, weights = model.layers, model.weights
 
     def run(batches):
-        for pdf in batches:
-            z = mlp.logits(layers, weights, _features(pdf))
-            yield pd.DataFrame(
-                {LABEL: pdf[LABEL], PRODUCE_TS: pdf[PRODUCE_TS], INGEST_TS: pdf[INGEST_TS], "logits": list(z)}
-            )
+        for batch in batches:
+            z = mlp.logits(layers, weights, _feature_columns(batch))
+            bounds = np.arange(len(z) + 1, dtype=np.int32) * layers[-1]
+            scores = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(z.ravel()))
+            yield pa.RecordBatch.from_arrays([*map(batch.column, COPIED), scores], names=[*COPIED, "logits"])
 
-    cols = FEATURES + [LABEL, PRODUCE_TS, INGEST_TS]
-    return scorable(records).select(*cols).mapInPandas(run, LOGITS_SCHEMA)
+    return scorable(records).select(*FEATURES, *COPIED).mapInArrow(run, LOGITS_SCHEMA)
 
 
 PREDICTION_SCHEMA = T.StructType(
@@ -110,24 +118,15 @@ PREDICTION_SCHEMA = T.StructType(
 def predict_labels(records: DataFrame, model: Model) -> DataFrame:
     """Predicted class (lowest index among the largest logits) per scorable row."""
     layers, weights = model.layers, model.weights
-    n_classes = layers[-1]
 
     def run(batches):
-        for pdf in batches:
-            pred = mlp.predict(mlp.logits(layers, weights, _features(pdf)))
-            ok, lab = _labels_in_range(pdf, n_classes)
-            yield pd.DataFrame(
-                {
-                    LABEL: pdf[LABEL],
-                    PRODUCE_TS: pdf[PRODUCE_TS],
-                    INGEST_TS: pdf[INGEST_TS],
-                    "prediction": pred.astype(np.int32),
-                    "correct": ok & (pred == lab),
-                }
-            )
-
-    cols = FEATURES + [LABEL, PRODUCE_TS, INGEST_TS]
-    return scorable(records).select(*cols).mapInPandas(run, PREDICTION_SCHEMA)
+        for batch in batches:
+            predicted = mlp.predict(mlp.logits(layers, weights, _feature_columns(batch))).astype(np.int32)
+            correct = predicted == pc.fill_null(batch.column(LABEL), -1).to_numpy()
+            made = [pa.array(predicted), pa.array(correct)]
+            yield pa.RecordBatch.from_arrays([*map(batch.column, COPIED), *made], names=[*COPIED, "prediction", "correct"])
+
+    return scorable(records).select(*FEATURES, *COPIED).mapInArrow(run, PREDICTION_SCHEMA)
 
 
 def _chunks(models: list[Model]) -> list[list[Model]]:

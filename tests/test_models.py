@@ -1,6 +1,7 @@
 """Scoring, training and the champion/challenger cycle."""
 
 from collections import Counter
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedlearn.functions.records import FEATURES
-from feedlearn.operators import mlp, training
+from feedlearn.operators import mlp, scoring, training
 from feedlearn.operators.runlog import RegistryLog
 from feedlearn.plans import learning, models
 from feedlearn.plans.increments import champion_of
@@ -54,6 +55,19 @@ def test_predictions_match_independent_forward_pass(spark, scored):
     assert Counter((r["label"], r["prediction"]) for r in got) == want
 
 
+def test_scores_keep_produce_times_that_are_not_numbers(spark):
+    """Rows made up for the test."""
+    fields = ", ".join(f"{c} double" for c in FEATURES) + ", label int, produce_timestamp double, ingest_timestamp timestamp"
+    arrived = datetime(2025, 3, 3)
+    rows = [(*[0.5] * 64, label, sent, arrived) for label, sent in ((1, float("nan")), (None, None), (77, 2.5))]
+    model = scoring.Model("made-up", 1, [64, 10], np.append(np.zeros(640), np.eye(10)[1]))
+    records = spark.createDataFrame(rows, fields).coalesce(1)
+    for scored in (scoring.score_logits(records, model), scoring.predict_labels(records, model)):
+        times = [r["produce_timestamp"] for r in scored.collect()]
+        assert np.isnan(times[0]) and times[1:] == [None, 2.5]
+    assert [r["correct"] for r in scored.collect()] == [True, False, False]
+
+
 def test_confusion_sums_to_scorable_rows(spark, scored):
     folder, rows, _ = scored
     confusion = models.confusion_matrix(spark, folder).collect()
@@ -102,26 +116,6 @@ def test_gradient_matches_finite_differences():
         assert g[i] == pytest.approx(numeric, rel=1e-4, abs=1e-7)
 
 
-def test_one_shard_equals_sequential_adam(spark):
-    """Rows made up for the test: a small separable problem."""
-    rng = np.random.default_rng(3)
-    x = rng.normal(size=(100, 64))
-    y = (x[:, 0] > 0).astype(int)
-    rows = [tuple(map(float, xi)) + (int(yi),) for xi, yi in zip(x, y)]
-    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label int")
-    cfg = training.TrainConfig(epochs=2, seed=11, shards=1)
-    res = training.train(df, cfg)
-    table, _, _ = training.prepare_training_set(df, cfg)
-    pdf = table.toPandas().sort_values("_key", kind="mergesort").reset_index(drop=True)
-    flat = mlp.init_params(list(cfg.layers), np.random.default_rng(cfg.seed))
-    m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
-    xs, ys = pdf[FEATURES].to_numpy(), pdf["label"].to_numpy()
-    for epoch in (1, 2):
-        order = np.random.default_rng([cfg.seed, epoch, 0]).permutation(len(pdf))
-        flat, m, v, t, _ = mlp.adam_epoch(list(cfg.layers), flat, m, v, t, xs, ys, order)
-    np.testing.assert_allclose(res.weights, flat, rtol=1e-10, atol=1e-12)
-
-
 def test_training_beats_chance_and_repeats(spark):
     folder = tables("sf0.01")
     first = learning.train_mlp_classifier(spark, folder).first()
@@ -134,6 +128,16 @@ def test_training_beats_chance_and_repeats(spark):
     assert second["weights"] == first["weights"]
 
 
+def test_loss_curve_is_that_of_the_trained_model(spark):
+    folder = tables("sf0.01")
+    curve = learning.epoch_loss_curve(spark, folder, epochs=3).collect()
+    assert [r["epoch"] for r in curve] == [1, 2, 3]
+    assert curve[0]["mean_loss"] > curve[1]["mean_loss"] > curve[2]["mean_loss"] > 0
+    rows = learning.train_mlp_classifier(spark, folder, epochs=1).first()["train_rows"]
+    # Each of the four shards ends an epoch with at most one short batch.
+    assert all(rows / 32 <= r["batches"] < rows / 32 + 4 for r in curve)
+
+
 def test_four_shards_train_too(spark):
     folder = tables("sf0.01")
     from feedlearn.functions.records import clean_records, trainable
@@ -175,16 +179,16 @@ def test_cycle_skips_without_new_rows(spark):
     assert log.appended_runs().count() == 0
 
 
-def test_streamed_shards_follow_their_sort_order(spark):
-    """Rows made up for the test; shards forced onto the streaming path."""
+def test_one_shard_equals_sequential_adam(spark):
+    """Rows made up for the test."""
     rng = np.random.default_rng(5)
     x = rng.normal(size=(150, 64))
     y = rng.integers(0, 10, size=150)
     rows = [tuple(map(float, xi)) + (int(yi),) for xi, yi in zip(x, y)]
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label int")
-    cfg = training.TrainConfig(epochs=2, seed=4, shards=1, in_memory_rows=10)
+    cfg = training.TrainConfig(epochs=2, seed=4, shards=1)
     res = training.train(df, cfg)
-    table, _, _ = training.prepare_training_set(df, cfg)
+    table, _ = training.prepare_training_set(df, cfg)
     flat = mlp.init_params(list(cfg.layers), np.random.default_rng(cfg.seed))
     m, v, t = np.zeros_like(flat), np.zeros_like(flat), 0
     for epoch in (1, 2):
