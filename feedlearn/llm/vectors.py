@@ -6,7 +6,7 @@ the nearest of a few prototypes. Every vector is also a query. It visits each li
 that a vector close enough to it may lie in, judged by how far the query is from the
 border between its own list and that one. In a list, distances to all codes come
 from a table of the query's distances to the prototypes. What the codes' known
-errors leave possible is decided by the exact cosine.
+errors leave possible is decided by the exact cosine. A pair that only one of the two finds counts for both.
 
 Equal vectors are one entry with a weight. A long list, or one with many queries, is
 cut into tiles. A tile answers with sums and a spanning tree, not with its pairs.
@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlearn.llm.arrowmap import lists
 from feedlearn.llm.components import connected_components
 from feedlearn.llm.tables import Workspace
 
@@ -73,13 +74,13 @@ class Quantiser:
             total += table[:, code]
         return np.sqrt(np.maximum(total, 0))
 
-    def visits(self, rows: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """(row, list) for the lists whose border with the row's own list is within ``reach``."""
+    def borders(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each row's own list, and its distance from the border between that and every list."""
         near = rows @ self.centres.T - 0.5 * (self.centres**2).sum(axis=1)
         own = near.argmax(axis=1)
         size = (self.centres**2).sum(axis=1)
         apart = np.sqrt(np.maximum(size[own][:, None] + size - 2 * self.centres[own] @ self.centres.T, 1e-12))
-        return np.nonzero(near.max(axis=1)[:, None] - near <= reach * apart)
+        return own, (near.max(axis=1)[:, None] - near) / apart
 
 
 def spanning(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -157,19 +158,26 @@ def link_vectors(
             for low in range(0, batch.num_rows, 1024):
                 part = batch.slice(low, 1024)
                 units = _units(part.column("vector"), dimensions)
-                row, at = index.value.visits(units, reach)
-                own = nearest(units, index.value.centres)
+                own, away = index.value.borders(units)
+                row, at = np.nonzero(away <= reach)
                 source = np.concatenate([np.arange(len(units)), row])
+                bounds = np.searchsorted(row, np.arange(len(units) + 1))
                 columns = [
                     pa.array(np.concatenate([own, at])),
                     pa.array(np.arange(len(source)) >= len(units)),
                     part.column("id").take(pa.array(source)),
                     part.column("weight").take(pa.array(source)),
+                    pa.array(own[source]),
+                    lists(at, np.append(bounds, np.full(len(row), len(row))), pa.int32()),
                     pa.array([x.tobytes() for x in units[source]], pa.binary()),
                 ]
-                yield pa.RecordBatch.from_arrays(columns, names=["list", "asks", "id", "weight", "unit"])
+                yield pa.RecordBatch.from_arrays(columns, names=["list", "asks", "id", "weight", "home", "visits", "unit"])
 
-    dealt = work.keep(classes.select("id", "weight", "vector").mapInArrow(deal, "list long, asks boolean, id long, weight long, unit binary"))
+    dealt = work.keep(
+        classes.select("id", "weight", "vector").mapInArrow(
+            deal, "list long, asks boolean, id long, weight long, home long, visits array<int>, unit binary"
+        )
+    )
     tiles = dealt.groupBy("list").agg(
         F.ceil(F.sum(F.when(F.col("asks"), 0).otherwise(1)) / _TILE).alias("entry_parts"),
         F.ceil(F.sum(F.when(F.col("asks"), 1).otherwise(0)) / _TILE).alias("query_parts"),
@@ -185,7 +193,7 @@ def link_vectors(
             "list",
             F.when(F.col("asks"), F.col("part")).otherwise(F.col("other")).alias("query_part"),
             F.when(F.col("asks"), F.col("other")).otherwise(F.col("part")).alias("entry_part"),
-            "asks", "id", "weight", "unit",
+            "asks", "id", "weight", "home", "visits", "unit",
         )
     )
 
@@ -196,6 +204,12 @@ def link_vectors(
         centre = index.value.centres[table.column("list")[0].as_py()]
         query, entry = np.flatnonzero(asks), np.flatnonzero(~asks)
         codes, errors = index.value.encode(units[entry] - centre)
+        homes, home = np.unique(table.column("home").to_numpy()[query], return_inverse=True)
+        visits = table.column("visits").combine_chunks().take(pa.array(entry))
+        row, at = np.repeat(np.arange(len(entry)), visits.value_lengths().to_numpy()), visits.flatten().to_numpy()
+        known = np.isin(at, homes)
+        asks_back = np.zeros((len(entry), len(homes)), bool)  # whether an entry is a query in those lists too
+        asks_back[row[known], np.searchsorted(homes, at[known])] = True
         found, links = [], np.zeros(len(ids), np.int64)
         for low in range(0, len(query), 256):
             q = query[low : low + 256]
@@ -203,7 +217,8 @@ def link_vectors(
             some = np.flatnonzero(possible.any(axis=0))
             x = entry[some]
             near = possible[:, some] & (units[q] @ units[x].T >= least) & (ids[q][:, None] != ids[x])
-            links[q] = near @ weight[x]
+            links[q] += near @ weight[x]
+            links[x] += weight[q] @ (near & ~asks_back[some][:, home[low : low + 256]].T)
             i, j = np.nonzero(near)
             found.append(np.stack([q[i], x[j]]))
         a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)

@@ -75,3 +75,17 @@ def test_vector_links_equal_all_pairs(spark):
     for i in range(len(rows)):
         want = (int(linked[i].sum()) - 1, int(first[i])) if i < 203 else (0, i)
         assert (got[i].n_links, got[i].component_id) == want
+
+
+def test_links_of_uneven_vectors_count_for_both_ends(spark):
+    rng = np.random.default_rng(4)
+    scale = np.arange(1, 65) ** -0.7
+    centres = rng.normal(size=(1500, 64)) * scale
+    x = np.repeat(centres, 2, axis=0)
+    x[1::2] += rng.normal(size=(1500, 64)) * scale * 0.42
+    got = link_vectors(spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")).toArrow().sort_by("vec_id")
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    wanted = (x @ x.T >= 0.9).sum(axis=1) - 1
+    links, component = got.column("n_links").to_numpy(), got.column("component_id").to_numpy()
+    assert (links <= wanted).all()
+    assert ((links > 0) == (np.bincount(component, minlength=len(x))[component] > 1)).all()
