@@ -3,10 +3,11 @@
 Centroids part the space into lists. Every vector lies in the list of its nearest
 centroid, as a code: its offset from the centroid, cut into subspaces, each given by
 the nearest of a few prototypes. Every vector is also a query. It visits each list
-that a vector close enough to it may lie in, judged by how far the query is from the
-border between its own list and that one. In a list, distances to all codes come
-from a table of the query's distances to the prototypes. What the codes' known
-errors leave possible is decided by the exact cosine. A pair that only one of the two finds counts for both.
+whose border with its own list is near enough. How near is measured first: some
+vectors are compared with all others, which shows how far linked vectors lie from the
+borders between them. In a list, distances to all codes come from a table of the
+query's distances to the prototypes. What the codes' known errors leave possible is
+decided by the exact cosine. A pair that only one of the two finds counts for both.
 
 Equal vectors are one entry with a weight. A long list, or one with many queries, is
 cut into tiles. A tile answers with sums and a spanning tree, not with its pairs.
@@ -19,6 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +29,7 @@ from feedlearn.llm.components import connected_components
 from feedlearn.llm.tables import Workspace
 
 _TILE = 2048
+_STEPS = 256
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -102,13 +105,46 @@ def _units(column: pa.Array, dimensions: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
+def border_distances(
+    classes: DataFrame, index: Broadcast[Quantiser], ids: np.ndarray, probes: np.ndarray, least: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """How far the links of ``probes`` lie from borders, ascending, and the share of links up to there.
+
+    What counts is the end of a link that is nearer to the border between the lists of
+    both, as one visit finds the pair. Each probe's links weigh as much as another's.
+    """
+    shared = classes.sparkSession.sparkContext.broadcast((ids, probes))
+    width = (2 - 2 * least) ** 0.5 / 2 / _STEPS  # the nearer end is at most half a link away
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, probes = shared.value
+        home, away = index.value.borders(probes)
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1024):
+                part = batch.slice(low, 1024)
+                units = _units(part.column("vector"), probes.shape[1])
+                own, other = index.value.borders(units)
+                linked = (units @ probes.T >= least) & (part.column("id").to_numpy()[:, None] != ids)
+                row, probe = np.nonzero(linked)
+                step = np.ceil(np.minimum(other[row, home[probe]], away[probe, own[row]]) / width).astype(np.int64)
+                keys, n = np.unique(probe * (_STEPS + 1) + np.minimum(step, _STEPS), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(n)], names=["key", "n"])
+
+    found = classes.select("id", "vector").mapInArrow(measure, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    probe, step = np.divmod(found.column("key").to_numpy(), _STEPS + 1)
+    n = found.column("n").to_numpy()
+    share = np.cumsum(np.bincount(step, n / np.bincount(probe, n)[probe], _STEPS + 1))
+    return np.arange(_STEPS + 1) * width, share / max(share[-1], 1)
+
+
 def link_vectors(
     df: DataFrame,
     vec_id: str = "vec_id",
     vector: str = "embedding",
     least: float = 0.9,
     sample_rows: int = 50_000,
-    spread: float = 2.0,
+    probe_rows: int = 2048,
+    found: float = 0.999,
 ) -> DataFrame:
     """Each row's vec_id, n_links, component_id and kept.
 
@@ -119,8 +155,8 @@ def link_vectors(
     as most, link with nothing. An empty table gives an empty result.
 
     The index is fitted on at most ``sample_rows`` rows, drawn by a hash, and holds
-    every row. ``spread`` sets how many lists a query visits: those that a vector at
-    the least cosine reaches when it strays by that many standard deviations.
+    every row. Queries visit as many lists as it takes to find the share ``found`` of the
+    links that ``probe_rows`` of these rows have in the whole table.
     """
     work = Workspace(df, "vectors")
     values = F.col("vector")
@@ -147,11 +183,13 @@ def link_vectors(
     if total == 0:
         return single.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
 
-    sample = classes.orderBy(F.xxhash64("id")).select("vector").limit(sample_rows).toArrow()
+    sample = classes.orderBy(F.xxhash64("id")).select("id", "vector").limit(sample_rows).toArrow()
     units = _units(sample.column("vector").combine_chunks(), dimensions)
     index = df.sparkSession.sparkContext.broadcast(Quantiser.fit(units, max(1, min(len(units) // 16, int(total**0.5)))))
     radius = (2 - 2 * least) ** 0.5
-    reach = spread * radius / dimensions**0.5
+    distances, share = border_distances(classes, index, sample.column("id").to_numpy()[:probe_rows], units[:probe_rows], least)
+    # Where the probes have few links, twice the spread of links without a preferred direction.
+    reach = max(2 * radius / dimensions**0.5, distances[np.searchsorted(share, min(found, share[-1]))])
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

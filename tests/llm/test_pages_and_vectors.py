@@ -77,7 +77,7 @@ def test_vector_links_equal_all_pairs(spark):
         assert (got[i].n_links, got[i].component_id) == want
 
 
-def test_links_of_uneven_vectors_count_for_both_ends(spark):
+def test_links_of_uneven_vectors_are_found_and_count_for_both_ends(spark):
     rng = np.random.default_rng(4)
     scale = np.arange(1, 65) ** -0.7
     centres = rng.normal(size=(1500, 64)) * scale
@@ -87,5 +87,5 @@ def test_links_of_uneven_vectors_count_for_both_ends(spark):
     x /= np.linalg.norm(x, axis=1)[:, None]
     wanted = (x @ x.T >= 0.9).sum(axis=1) - 1
     links, component = got.column("n_links").to_numpy(), got.column("component_id").to_numpy()
-    assert (links <= wanted).all()
+    assert (links <= wanted).all() and links.sum() >= 0.99 * wanted.sum() > 1000
     assert ((links > 0) == (np.bincount(component, minlength=len(x))[component] > 1)).all()
