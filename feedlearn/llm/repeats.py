@@ -4,7 +4,8 @@ A string of 50 bytes counts as repeated if it also starts in a document with a
 smaller id. Every such string is filed under the smallest hash among its runs of 20
 bytes, so equal strings have one key, and strings that start next to each other
 mostly share theirs and travel as one piece of text. Only pieces whose key several
-documents have are sent on.
+documents have are sent on. A common phrase would give one key to very many different
+pieces; strings with such a key are filed under the hash of all their bytes instead.
 
 The pieces of some keys at a time are one text, whose suffixes are sorted in two
 stages: suffixes smaller than their successors are sorted directly, the others are
@@ -27,10 +28,16 @@ from feedlearn.llm.sharing import shared_keys
 
 SEED = 20
 _SORT_BYTES = 1 << 20
+_DRAWN = 16  # one of so many documents is searched for crowded keys
 
 
-def string_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of string starts with one key: keys, rows, first starts and ends (after the last start)."""
+def string_keys(
+    data: np.ndarray, offsets: np.ndarray, length: int, crowded: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of string starts with one key: keys, rows, first starts and ends (after the last start).
+
+    Strings with one of the ``crowded`` keys have the hash of the whole string as their key.
+    """
     if len(data) < length:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64))
     least = words.hash_runs(data, SEED)
@@ -40,6 +47,11 @@ def string_keys(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.
         reach *= 2
     if reach < width:
         least = np.minimum(least[: len(least) - (width - reach)], least[width - reach :])
+    if len(crowded):
+        change = np.append(True, least[1:] != least[:-1])
+        split = np.isin(least[change], crowded)
+        if split.any():
+            least = np.where(split[np.cumsum(change) - 1], words.hash_runs(data, length), least)
     row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[: len(least)]
     inside = np.arange(len(least)) + length <= offsets[1:][row]
     starts = inside.copy()
@@ -99,11 +111,27 @@ def repeated_starts(pieces: list[bytes], docs: np.ndarray, length: int) -> tuple
     return piece[found], found - first[piece[found]]
 
 
-def _piece_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def crowded_keys(texts: DataFrame, length: int, most: int) -> np.ndarray:
+    """Keys with more than about ``most`` different pieces, judged by a part of the documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in text_blocks(batch, "text"):
+                keys, _, first, end = string_keys(data, offsets, length, np.zeros(0, np.uint64))
+                found = words.hash_spans(data, first, end + length - 1)
+                yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (keys, found)], names=["key", "piece"])
+
+    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(_DRAWN)) == 0).select("text")
+    pieces = drawn.mapInArrow(run, "key long, piece long").distinct()
+    found = pieces.groupBy("key").agg(F.count("*").alias("n")).where(F.col("n") > most // _DRAWN).select("key").toArrow()
+    return np.sort(found.column("key").to_numpy().view(np.uint64))
+
+
+def _piece_rows(batches: Iterator[pa.RecordBatch], length: int, crowded: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Pieces (key, doc_id, start, piece) of each document for the keys that it shares."""
     for batch in batches:
         for part, data, offsets in text_blocks(batch, "text"):
-            keys, row, first, end = string_keys(data, offsets, length)
+            keys, row, first, end = string_keys(data, offsets, length, crowded)
             listed = part.column("keys")
             owner = np.repeat(np.arange(part.num_rows), listed.value_lengths().fill_null(0).to_numpy())
             wanted = listed.flatten().to_numpy().view(np.uint64)
@@ -192,14 +220,16 @@ def _clean_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, doc_id: str = "doc_id", text: str = "text", length: int = 50, most_pieces: int = 1 << 14
+) -> DataFrame:
     """Each row's doc_id, n_bytes, ``removed`` runs (start, length) in bytes, and the ``kept`` bytes.
 
     Every byte covered by a string of ``length`` bytes that also starts in a document
     with a smaller doc_id goes; strings are judged on the input. ``doc_id`` is an integer
     that names a text: repeated rows are one document, so they do not remove each other.
     Rows without a doc_id are kept whole. Null texts are empty; an empty table gives an
-    empty result.
+    empty result. A key with more than about ``most_pieces`` different pieces is split.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).cast("string").alias("text"))
     # Of equal texts only the first is searched; the others go as a whole.
@@ -216,10 +246,12 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         .distinct()
     )
 
+    crowded = docs.sparkSession.sparkContext.broadcast(crowded_keys(source, length, most_pieces))
+
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, data, offsets in text_blocks(batch, "text"):
-                found, row, _, _ = string_keys(data, offsets, length)
+                found, row, _, _ = string_keys(data, offsets, length, crowded.value)
                 searched = part.column("end").is_null().to_numpy(zero_copy_only=False)[row]
                 found, row = found[searched], row[searched]
                 bounds = np.searchsorted(row, np.arange(part.num_rows + 1))
@@ -234,7 +266,7 @@ def remove_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     pieces = (
         source.join(wanted, "doc_id", "left")
         .select("doc_id", "text", "keys")
-        .mapInArrow(lambda batches: _piece_rows(batches, length), "key long, doc_id long, start long, piece binary")
+        .mapInArrow(lambda batches: _piece_rows(batches, length, crowded.value), "key long, doc_id long, start long, piece binary")
     )
     ranges = (
         pieces.repartition("key")
