@@ -8,9 +8,10 @@ of an unknown word.
 
 No table is sent to all tasks. Texts are dealt into chunks. A chunk first sends
 the counts of its distinct words to a table parted by word, and gets back their sums. Then it sends
-its distinct pairs, with their counts, to the parts of a table parted by context. A part
-gets all pairs of its contexts, so it works out their discounts and backoff weights and
-answers each chunk in the order of its question.
+its distinct pairs, with their counts, to the parts of a table parted by context. The pairs
+of a frequent context are dealt over several parts by their followers. A part answers each
+chunk, in the order of its question, with the pairs' total counts and a few sums for each
+context. From these the chunk works out discounts and backoff weights.
 """
 
 from __future__ import annotations
@@ -27,10 +28,10 @@ from feedlearn.llm import words
 from feedlearn.llm.arrowmap import text_blocks
 from feedlearn.llm.tables import Workspace
 
-_CHUNK_BYTES = 16 << 20
 _HELD_WORDS = 4_000_000
 _START, _END = np.uint64(1), np.uint64(2)  # stand for the edges of a text among the hashes of words
 _FOLLOWER_BITS = np.uint64(40)  # tell the followers of one context apart
+_SUMS = ("total", "ones", "twos", "threes", "fours", "fives", "plain")  # of the pairs of a context
 _NUMBERS = ("part", "chunk", "n_words", "n_contexts", "n_pairs")
 
 
@@ -95,20 +96,33 @@ class WordModel:
         return np.where(n > 0, discounted(n, self.factors) / self.total, self.unknown)
 
 
+def counts_of_counts(n: np.ndarray) -> np.ndarray:
+    return np.bincount(np.minimum(n, 7), minlength=8)[:7]
+
+
+def context_sums(contexts: np.ndarray, n: np.ndarray, plain: np.ndarray, rows: int) -> np.ndarray:
+    """``_SUMS`` of ``rows`` contexts: all counts, pairs that occur once to five times, and followers' plain mass."""
+    few = [np.bincount(contexts[n == count], minlength=rows) for count in range(1, 6)]
+    return np.stack([np.bincount(contexts, n, rows), *few, np.bincount(contexts, np.where(n > 0, plain, 0), rows)])
+
+
+def weigh(contexts: np.ndarray, n: np.ndarray, sums: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities of pairs with the counts ``n``, and backoff weights of the contexts."""
+    total, few, others = sums[0], sums[1:-1], 1 - sums[-1]
+    taken = total - (np.arange(1, 6) * (1 - factors[1:])) @ few
+    # A context with frequent followers only has no discount; one more count keeps room for others.
+    total = total + (taken >= total)
+    return discounted(n, factors) / total[contexts], (1 - taken / total) / np.maximum(others, 1e-12)
+
+
 def context_table(contexts: np.ndarray, n: np.ndarray, plain: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities of distinct (context, follower) pairs and backoff weights of the contexts.
 
     ``contexts`` has the number of each pair's context, ascending from 0; ``n`` are the pairs'
     counts, some of them 0, and ``plain`` the followers' probabilities without context.
     """
-    factors = good_turing(np.bincount(np.minimum(n, 7), minlength=8)[:7])
-    rows = int(contexts[-1]) + 1
-    kept = discounted(n, factors)
-    total, taken = np.bincount(contexts, n, rows), np.bincount(contexts, kept, rows)
-    # A context with frequent followers only has no discount; one more count keeps room for others.
-    total += taken >= total
-    others = 1 - np.bincount(contexts, np.where(n > 0, plain, 0), rows)
-    return kept / total[contexts], (1 - taken / total) / np.maximum(others, 1e-12)
+    sums = context_sums(contexts, n, plain, int(contexts[-1]) + 1)
+    return weigh(contexts, n, sums, good_turing(counts_of_counts(n)))
 
 
 def _pack(*columns: np.ndarray) -> list[bytes]:
@@ -172,15 +186,31 @@ class Chunk:
             out[low:high] = _unpack(packed, high - low, kind)
         return out
 
-    def pair_up(self, counts: np.ndarray) -> None:
-        """Number the distinct pairs; ``counts`` are those of ``words``."""
+    def pair_up(self, counts: np.ndarray, spread: np.ndarray) -> None:
+        """Number the distinct pairs and deal them to parts.
+
+        ``counts`` are those of ``words``, and ``spread`` the number of parts that share the
+        pairs of each as a context. All of these are asked for their sums.
+        """
         self.count = counts[self.word]
         # A word's count tells it from others as well, so half of its hash will do.
         follower = (self.after >> np.uint64(32)) | (np.minimum(self.count, 255).astype(np.uint64) << np.uint64(32))
         self.contexts, self.keys, self.first, self.inverse = _numbered(self.before, follower)
         self.context = (self.keys >> _FOLLOWER_BITS).astype(np.int64)
-        self.runs = np.bincount(self.context, minlength=len(self.contexts))
-        self.context_ends = _ends(self.contexts, self.parts)
+        # A text's start is as frequent as its end.
+        held = np.where(self.contexts == _START, _END, self.contexts)
+        spread = spread[np.searchsorted(self.words, held)].astype(np.int64)
+        begin = np.cumsum(spread) - spread
+        owner = np.repeat(np.arange(len(spread)), spread)
+        home = np.repeat(np.arange(self.parts), np.diff(_ends(self.contexts, self.parts)))
+        part = (home[owner] + np.arange(len(owner)) - begin[owner]) % self.parts
+        order = np.argsort(part, kind="stable")
+        rank = np.argsort(order, kind="stable")
+        place = rank[begin[self.context] + self.keys.astype(np.uint32) % spread[self.context]]
+        self.order = np.argsort(place, kind="stable")
+        self.asked = owner[order]
+        self.runs = np.bincount(place, minlength=len(order))
+        self.context_ends = np.searchsorted(part[order], np.arange(self.parts + 1)).tolist()
         self.pair_ends = np.concatenate([[0], np.cumsum(self.runs)])[self.context_ends].tolist()
 
     def by_text(self, values: np.ndarray) -> np.ndarray:
@@ -198,7 +228,14 @@ def _schema(names: list[str]) -> str:
     return ", ".join(f"{name} {'long' if name in _NUMBERS else 'binary'}" for name in names)
 
 
-def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_texts(
+    docs: DataFrame,
+    learns: Column | None = None,
+    doc_id: str = "doc_id",
+    text: str = "text",
+    chunk_bytes: int = 16 << 20,
+    most_uses: int = 1 << 18,
+) -> DataFrame:
     """Each row's doc_id, n_tokens, n_known, train_tokens, base_score and score.
 
     The models learn from the rows for which ``learns`` holds (all by default). Words are
@@ -209,6 +246,9 @@ def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "do
     the token, of all tokens and of distinct ones in the training texts (train_tokens is
     N); n_known counts the tokens with c > 0. A null text is empty and has its end alone.
     Repeated rows each give a row, and an empty table gives an empty result.
+
+    Texts are dealt into chunks of about ``chunk_bytes``, and the pairs of a context over
+    one part more for every ``most_uses`` times that it occurs. Neither changes the scores.
     """
     work = Workspace(docs, "language-model")
     source = docs.select(
@@ -216,7 +256,7 @@ def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "do
         F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"),
         F.coalesce(F.lit(True) if learns is None else learns, F.lit(False)).alias("learns"),
     )
-    parts = int((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _CHUNK_BYTES) + 1
+    parts = int((source.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // chunk_bytes) + 1
     counts = work.keep(word_counts(source.where("learns")))
     total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     tokens, scale = total[0], total[0] + 0.5 * (total[1] + 1)
@@ -231,76 +271,88 @@ def score_texts(docs: DataFrame, learns: Column | None = None, doc_id: str = "do
 
     def ask_words(table: pa.Table) -> pa.Table:
         chunk = Chunk(table, parts)
-        n = np.bincount(chunk.word, chunk.learns, len(chunk.words)).astype(np.uint32)
+        n, unlearned = (np.bincount(chunk.word, x, len(chunk.words)).astype(np.uint32) for x in (chunk.learns, ~chunk.learns))
         rows = []
         for part in range(parts):
             own = slice(*chunk.word_ends[part : part + 2])
-            rows.append((part, table.column("chunk")[0].as_py(), own.stop - own.start, *_pack(_steps(chunk.words[own]), n[own])))
+            rows.append((part, table.column("chunk")[0].as_py(), own.stop - own.start, *_pack(_steps(chunk.words[own]), n[own], unlearned[own])))
         return _table(rows, word_names)
 
     def count_words(table: pa.Table) -> pa.Table:
         asked = table.to_pylist()
         keys = [np.cumsum(_unpack(row["words"], row["n_words"], np.uint64), dtype=np.uint64) for row in asked]
-        n = np.concatenate([_unpack(row["n"], row["n_words"], np.uint32) for row in asked])
         _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
-        total = np.bincount(inverse, n).astype(np.int64)[inverse] if len(n) else n.astype(np.int64)
+        total, unlearned = (
+            np.bincount(inverse, np.concatenate([_unpack(row[name], row["n_words"], np.uint32) for row in asked]), 1).astype(np.int64)
+            for name in ("n", "unlearned")
+        )
+        spread = np.minimum((total + unlearned) // most_uses + 1, parts)
         ends = np.cumsum([len(k) for k in keys])[:-1]
         return _table(
-            [(row["chunk"], row["part"], *_pack(own)) for row, own in zip(asked, np.split(total, ends), strict=True)], count_names
+            [
+                (row["chunk"], row["part"], *_pack(total[own], spread[own]))
+                for row, own in zip(asked, np.split(inverse, ends), strict=True)
+            ],
+            count_names,
         )
 
+    def pair_up(chunk: Chunk, counts: pa.Table) -> None:
+        chunk.pair_up(*(chunk.read(counts, name, chunk.word_ends, np.int64) for name in ("count", "spread")))
+
     def ask_pairs(table: pa.Table, counts: pa.Table) -> pa.Table:
         chunk = Chunk(table, parts)
-        chunk.pair_up(chunk.read(counts, "count", chunk.word_ends, np.int64))
-        n = np.bincount(chunk.inverse, chunk.learns, len(chunk.keys)).astype(np.uint32)
-        follower, count = chunk.keys.astype(np.uint32), chunk.count[chunk.first]
+        pair_up(chunk, counts)
+        n = np.bincount(chunk.inverse, chunk.learns, len(chunk.keys)).astype(np.uint32)[chunk.order]
+        follower, count = chunk.keys.astype(np.uint32)[chunk.order], chunk.count[chunk.first][chunk.order]
+        contexts = chunk.contexts[chunk.asked]
         rows = []
         for part in range(parts):
             c, p = (slice(*ends[part : part + 2]) for ends in (chunk.context_ends, chunk.pair_ends))
-            packed = _pack(_steps(chunk.contexts[c]), chunk.runs[c].astype(np.uint32), follower[p], n[p], count[p])
+            packed = _pack(_steps(contexts[c]), chunk.runs[c].astype(np.uint32), follower[p], n[p], count[p])
             rows.append((part, table.column("chunk")[0].as_py(), c.stop - c.start, p.stop - p.start, *packed))
         return _table(rows, pair_names)
 
-    def weigh_pairs(table: pa.Table) -> pa.Table:
-        asked, contexts, followers, n, count = table.to_pylist(), [], [], [], []
-        for row in asked:
-            own = np.cumsum(_unpack(row["contexts"], row["n_contexts"], np.uint64), dtype=np.uint64)
-            contexts.append(own)
-            followers.append((own, _unpack(row["runs"], row["n_contexts"], np.uint32), _unpack(row["followers"], row["n_pairs"], np.uint32)))
-            n.append(_unpack(row["n"], row["n_pairs"], np.uint32))
-            count.append(_unpack(row["count"], row["n_pairs"], np.int64))
-        sizes, n, count = [len(x) for x in n], np.concatenate(n), np.concatenate(count)
-        follower = np.concatenate([x[2] for x in followers]).astype(np.uint64)
-        follower |= np.minimum(count, 255).astype(np.uint64) << np.uint64(32)
-        distinct, keys, first, inverse = _numbered(np.concatenate([np.repeat(own, runs) for own, runs, _ in followers]), follower)
-        p, weight = np.zeros(0), np.zeros(0)
-        if len(keys):
-            total = np.bincount(inverse, n, len(keys)).astype(np.int64)
-            p, weight = context_table((keys >> _FOLLOWER_BITS).astype(np.int64), total, plain(count[first]))
-        own_p = np.split(p[inverse].astype(np.float32), np.cumsum(sizes)[:-1])
+    def count_pairs(table: pa.Table) -> pa.Table:
+        asked = table.to_pylist()
+
+        def column(name: str, size: str, kind: type) -> np.ndarray:
+            return np.concatenate([_unpack(row[name], row[size], kind) for row in asked])
+
+        contexts = [np.cumsum(_unpack(row["contexts"], row["n_contexts"], np.uint64), dtype=np.uint64) for row in asked]
+        distinct, number = np.unique(np.concatenate(contexts), return_inverse=True)
+        count = column("count", "n_pairs", np.int64)
+        keys = np.repeat(number, column("runs", "n_contexts", np.uint32)).astype(np.uint64) << _FOLLOWER_BITS
+        keys |= column("followers", "n_pairs", np.uint32).astype(np.uint64) | (np.minimum(count, 255).astype(np.uint64) << np.uint64(32))
+        keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        total = np.bincount(inverse, column("n", "n_pairs", np.uint32), len(keys)).astype(np.int64)
+        sums = context_sums((keys >> _FOLLOWER_BITS).astype(np.int64), total, plain(count[first]), len(distinct))
+        seen = counts_of_counts(total).tobytes()
+        pairs = np.split(inverse, np.cumsum([row["n_pairs"] for row in asked])[:-1])
+        own = np.split(number, np.cumsum([row["n_contexts"] for row in asked])[:-1])
         return _table(
-            [
-                (row["chunk"], row["part"], *_pack(pairs, weight[np.searchsorted(distinct, own)]))
-                for row, own, pairs in zip(asked, contexts, own_p, strict=True)
-            ],
-            weight_names,
+            [(row["chunk"], row["part"], seen, *_pack(total[p], *sums[:, c])) for row, p, c in zip(asked, pairs, own, strict=True)],
+            sum_names,
         )
 
-    word_names, count_names = ["part", "chunk", "n_words", "words", "n"], ["chunk", "part", "count"]
+    word_names, count_names = ["part", "chunk", "n_words", "words", "n", "unlearned"], ["chunk", "part", "count", "spread"]
     pair_names = ["part", "chunk", "n_contexts", "n_pairs", "contexts", "runs", "followers", "n", "count"]
-    weight_names = ["chunk", "part", "p", "weight"]
+    sum_names = ["chunk", "part", "seen", "pairs", *_SUMS]
     counted = texts.applyInArrow(ask_words, _schema(word_names)).groupBy("part").applyInArrow(count_words, _schema(count_names))
     asked = texts.cogroup(counted.groupBy("chunk")).applyInArrow(ask_pairs, _schema(pair_names))
-    weighed = asked.groupBy("part").applyInArrow(weigh_pairs, _schema(weight_names))
-    replies = counted.unionByName(weighed, allowMissingColumns=True)
+    summed = asked.groupBy("part").applyInArrow(count_pairs, _schema(sum_names))
+    replies = counted.unionByName(summed, allowMissingColumns=True)
 
     def score(table: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = Chunk(table, parts)
         is_count = pc.is_valid(replies.column("count"))
-        chunk.pair_up(chunk.read(replies.filter(is_count), "count", chunk.word_ends, np.int64))
-        weighed = replies.filter(pc.invert(is_count))
-        p = chunk.read(weighed, "p", chunk.pair_ends, np.float32)
-        weight = chunk.read(weighed, "weight", chunk.context_ends, float)
+        pair_up(chunk, replies.filter(is_count))
+        summed = replies.filter(pc.invert(is_count))
+        # Every part replies to every chunk, so all chunks have the same factors.
+        factors = good_turing(sum(np.frombuffer(seen, np.int64) for seen in summed.column("seen").to_pylist()))
+        n = np.empty(len(chunk.keys), np.int64)
+        n[chunk.order] = chunk.read(summed, "pairs", chunk.pair_ends, np.int64)
+        sums = [np.bincount(chunk.asked, chunk.read(summed, name, chunk.context_ends, float), len(chunk.contexts)) for name in _SUMS]
+        p, weight = weigh(chunk.context, n, np.stack(sums), factors)
         value = np.log10(np.where(p > 0, p, weight[chunk.context] * plain(chunk.count[chunk.first])))
         return pa.table(
             {
