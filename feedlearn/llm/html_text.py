@@ -28,8 +28,10 @@ from pyspark.sql import types as T
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:"[^"]*"|'[^']*'|[^"'>])*+>|[^>]*>)|<[!?][^>]*>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _BLANK = re.compile(r"\s+")
-#: Elements whose inside is never text of the page.
-_SKIPPED = set("script style template noscript title iframe svg object textarea select button canvas".split())
+#: Elements whose inside has no tags, up to their closing one; it is never text of the page.
+_RAW = set("script style title textarea".split())
+#: Elements with tags inside that are left out with all they hold, if they are closed.
+_HIDDEN = set("template noscript iframe svg object select button canvas".split())
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var".split()
@@ -75,12 +77,25 @@ class Page:
             column.append(value)
         return len(self.tag) - 1
 
+    def cut(self, elements: int, pieces: int) -> None:
+        """Keep only the first elements and pieces."""
+        for column in (self.parent, self.tag, self.names, self.text, self.linked):
+            del column[elements:]
+        del self.pieces[pieces:]
+
+    def enclosing(self, at: int, tag: str) -> int:
+        """The innermost element ``tag`` that ``at`` is or lies in, or 0."""
+        while at > 0 and self.tag[at] != tag:
+            at = self.parent[at]
+        return max(at, 0)
+
 
 def read_page(html: str) -> Page:
     """The tree of a page's block elements, with the texts they hold."""
     page, at, fresh, in_link, position = Page(), 0, True, False, 0
     page.add(-1, "page", [])
     closing = html.rfind(">") + 1
+    before: dict[int, tuple[int, bool, bool]] = {}  # what held where a hidden element began
 
     def take(raw: str) -> None:
         nonlocal fresh
@@ -94,10 +109,20 @@ def read_page(html: str) -> Page:
         take(html[position : match.start()])
         position = match.end()
         end, tag = match[1], (match[2] or "").lower()
-        if tag in _SKIPPED and not end:
+        if tag not in _VOID and not end and (match[3] or "").endswith("/>") and (tag == "svg" or page.enclosing(at, "svg")):
+            continue  # only drawings have elements that close themselves
+        if tag in _RAW and not end:
             over = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, position)
             position = over.end() if over else len(html)
             closing = max(closing, position)
+        elif tag in _HIDDEN and not end:
+            at = page.add(at, tag, [])
+            before[at] = len(page.pieces), fresh, in_link
+        elif tag in _HIDDEN:
+            if open_ := page.enclosing(at, tag):
+                at = page.parent[open_]
+                pieces, fresh, in_link = before[open_]
+                page.cut(open_, pieces)
         elif tag == "a":
             in_link = not end
         elif tag == "br":
@@ -105,10 +130,8 @@ def read_page(html: str) -> Page:
         elif tag and tag not in _INLINE:
             fresh = True
             if end:
-                open_ = at
-                while open_ > 0 and page.tag[open_] != tag:
-                    open_ = page.parent[open_]
-                at = page.parent[open_] if open_ > 0 else at
+                open_ = page.enclosing(at, tag)
+                at = page.parent[open_] if open_ else at
             elif tag not in _VOID:
                 if page.tag[at] == "p" or tag in _ENDED_BY.get(page.tag[at], ()):
                     at = page.parent[at]

@@ -51,6 +51,24 @@ def test_article_is_found_without_its_mark():
     assert text.startswith("A long day\nIt rained") and "cookie" not in text and "liked" not in text
 
 
+@pytest.mark.parametrize(
+    ("before", "text"),
+    [
+        ('<svg class="x"/>', ""),
+        ("<svg><title/><path d='M0'/><g></svg>", ""),
+        ("<div><button>Menu</div>", "Menu"),
+        ("<button>Menu", "Menu"),
+        ("<select><option>One<option>Two</select>", ""),
+        ("<object><object>a</object>b</object>", ""),
+        ("<script>'<p>'</script>", ""),
+    ],
+)
+def test_only_closed_elements_hide_text(before, text):
+    page = read_page(f"<body>{before}<article><p>Yes <button><a>Share</a></button>it is</p></article></body>")
+    assert "".join(piece for _, piece, _ in page.pieces) == f"{text}Yes it is"
+    assert page.linked == [0] * len(page.tag)
+
+
 def test_pages_of_all_kinds_give_a_row(spark):
     html = "<nav><a href=/>No</a></nav><article><h1>A &amp; B</h1><p>one\n  two<script>'</p>'</script><p>3 &lt; 4</article>"
     rows = [(1, html), (2, None), (3, ""), (4, "<p"), (1, html)]
