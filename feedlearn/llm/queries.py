@@ -19,6 +19,7 @@ from feedlearn.llm.language_model import score_texts
 from feedlearn.llm.near_duplicates import near_duplicate_classes
 from feedlearn.llm.packing import pack_documents
 from feedlearn.llm.quality import score_quality, train_quality_net
+from feedlearn.llm.repeated_lines import drop_repeated_lines
 from feedlearn.llm.repeats import remove_repeats
 from feedlearn.llm.urls import judge_urls
 from feedlearn.llm.vectors import link_vectors
@@ -143,3 +144,9 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document at least three documents have, and a digest of the others."""
+    kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
