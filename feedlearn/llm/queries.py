@@ -23,6 +23,7 @@ from feedlearn.llm.repeated_lines import drop_repeated_lines
 from feedlearn.llm.repeats import remove_repeats
 from feedlearn.llm.urls import judge_urls
 from feedlearn.llm.vectors import link_vectors
+from feedlearn.llm.whitening import whiten
 from feedlearn.sources.tables import read_table
 
 #: A document is kept from this quality score on.
@@ -150,3 +151,18 @@ def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many lines of each document at least three documents have, and a digest of the others."""
     kept = drop_repeated_lines(read_table(spark, tables_dir, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coordinates of each embedding on the eight leading components, at variance 1."""
+    rows = whiten(read_table(spark, tables_dir, "embeddings"), "vec_id", "embedding", count=8, grid=1024, shift=100_000)
+    each = rows.select("*", F.posexplode("whitened").alias("place", "coordinate"))
+    return each.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("coordinate").alias("whitened"),
+        F.get("explained", F.col("place")).alias("explained"),
+        "identity_error",
+    )
