@@ -88,6 +88,55 @@ def champions(versions: DataFrame, transitions: DataFrame, runs: DataFrame) -> D
     )
 
 
+def challengers(versions: DataFrame, transitions: DataFrame, runs: DataFrame, force: bool, margin: float) -> DataFrame:
+    """For every model: champion, newest version without a stage, both
+    accuracies, and whether that version should take the champion's place:
+    when forced, or when it is better by more than ``margin``."""
+    stages = current_stages(versions, transitions)
+    newest = stages.where(F.col("stage") == F.lit(NO_STAGE)).groupBy("model_name").agg(
+        F.max("version").alias("challenger_version")
+    )
+    v = distinct_versions(versions).select("model_name", F.col("version").alias("challenger_version"), "run_id")
+    accuracy = newest.join(v, ["model_name", "challenger_version"]).join(
+        runs.select("run_id", F.col("accuracy").alias("challenger_accuracy")), "run_id", "left"
+    )
+    both = champions(versions, transitions, runs).drop("run_id").join(accuracy, "model_name", "left")
+    gain = F.col("challenger_accuracy") - F.col("champion_accuracy")
+    better = F.coalesce((gain > F.lit(margin)) & ~F.isnan(gain), F.lit(False))
+    return both.select(
+        "model_name",
+        "champion_version",
+        "champion_accuracy",
+        "challenger_version",
+        "challenger_accuracy",
+        (F.col("challenger_version").isNotNull() & (F.lit(force) | better)).alias("promoted"),
+    )
+
+
+def promotion_events(promoted: DataFrame, versions: DataFrame, transitions: DataFrame, actor: str) -> DataFrame:
+    """Stage changes that make ``promoted`` (model_name, version) Production and
+    archive all that were. They are later than any change of the model so far."""
+    latest = transitions.groupBy("model_name").agg(F.max("changed_at").alias("_last"))
+    now = F.greatest(F.current_timestamp(), F.col("_last") + F.expr("INTERVAL 1 MICROSECOND"))
+    timed = promoted.select("model_name", F.col("version").alias("_new")).join(latest, "model_name", "left")
+    timed = timed.select("model_name", "_new", now.alias("_now"))
+    old = current_stages(versions, transitions).where(F.col("stage") == F.lit(PRODUCTION)).join(timed, "model_name")
+
+    def change(rows: DataFrame, version: str, before: str, after: str, at) -> DataFrame:
+        return rows.select(
+            "model_name",
+            F.col(version).cast("int").alias("version"),
+            F.lit(before).alias("from_stage"),
+            F.lit(after).alias("to_stage"),
+            at.alias("changed_at"),
+            F.lit(actor).alias("actor"),
+        )
+
+    return change(old.where("version <> _new"), "version", PRODUCTION, ARCHIVED, F.col("_now")).unionByName(
+        change(timed, "_new", NO_STAGE, PRODUCTION, F.col("_now") + F.expr("INTERVAL 1 MICROSECOND"))
+    )
+
+
 def next_versions(versions: DataFrame) -> DataFrame:
     """The version the next logged run of each model receives."""
     return versions.groupBy("model_name").agg((F.max("version") + 1).cast("int").alias("next_version"))

@@ -1,21 +1,30 @@
-"""An append-only registry: the logged history tables plus the rows this
-pipeline appends (runs, versions with weights, stage changes).
+"""The model registry's memory: given history tables plus a log of later events.
 
-Existing history is read in place and never rewritten; new rows go to
-Parquet tables under a log folder, and every view is the union of both.
+Given tables are read in place and never rewritten. Runs, versions with their weights
+and stage changes that jobs add go to a log folder, where each commit is one numbered
+folder. It is written under a hidden name and then renamed, which only one writer can do
+for a number, so a reader sees a commit whole or not at all, and a writer that comes
+second reads the registry again and decides anew. Every registry job reads both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlearn.session import run_dir
 from feedlearn.sources.tables import RUNS, TRANSITIONS, VERSIONS, read_table
 
+#: Session setting that names the lasting log folder for all jobs.
+REGISTRY_DIR = "spark.feedlearn.registry.dir"
+
 RUN_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.StringType()),
@@ -66,29 +75,34 @@ def utc(us: int) -> dt.datetime:
     return dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc) + dt.timedelta(microseconds=int(us))
 
 
+EVENT_SCHEMA = T.StructType([T.StructField(name, schema) for name, schema in SCHEMAS.items()])
+
+
 class RegistryLog:
-    """History tables in ``base_dir`` (optional) plus appends in ``log_dir``."""
+    """History tables in ``base_dir`` (optional) plus the commits in ``log_dir`` (optional for reading)."""
 
-    def __init__(self, spark: SparkSession, base_dir: str | None, log_dir: str):
+    def __init__(self, spark: SparkSession, base_dir: str | None, log_dir: str | None):
         self.spark = spark
         self.base_dir = base_dir
-        self.log_dir = log_dir.rstrip("/")
+        self.log_dir = log_dir and log_dir.rstrip("/")
 
     def _appended(self, name: str) -> DataFrame:
+        if self.log_dir is None:
+            return self.spark.createDataFrame([], SCHEMAS[name])
         try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.log_dir}/{name}")
+            events = self.spark.read.schema(EVENT_SCHEMA).parquet(self.log_dir)
         except AnalysisException as exc:
             if "PATH_NOT_FOUND" in str(exc):
                 return self.spark.createDataFrame([], SCHEMAS[name])
             raise
+        return events.where(F.col(name).isNotNull()).select(f"{name}.*")
 
     def table(self, name: str) -> DataFrame:
         appended = self._appended(name)
         if self.base_dir is None:
             return appended
         base = read_table(self.spark, self.base_dir, name, SCHEMAS[name])
-        cols = [f.name for f in SCHEMAS[name].fields]
-        return base.select(*cols).unionByName(appended.select(*cols))
+        return base.select(*SCHEMAS[name].names).unionByName(appended)
 
     def runs(self) -> DataFrame:
         return self.table(RUNS)
@@ -102,10 +116,55 @@ class RegistryLog:
     def appended_runs(self) -> DataFrame:
         return self._appended(RUNS)
 
-    def append(self, name: str, rows: list[tuple]) -> None:
-        if rows:
-            self.spark.createDataFrame(rows, SCHEMAS[name]).write.mode("append").parquet(f"{self.log_dir}/{name}")
-
-    @staticmethod
-    def new_run_id() -> str:
-        return uuid.uuid4().hex
+    def commit(self, decide: Callable[[], dict[str, DataFrame]]) -> None:
+        """Append the rows that ``decide`` returns for each table, all at once or not at all.
+
+        ``decide`` reads this registry. It is called again when another writer has
+        committed since, so what it decides always follows from the latest state.
+        """
+        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        folder = hadoop.Path(self.log_dir)
+        files = folder.getFileSystem(conf)
+        context = hadoop.FileContext.getFileContext(folder.toUri(), conf)
+        plain = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+        while True:
+            known = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+            number = max((int(name[7:]) for name in known if name.startswith("commit=")), default=0) + 1
+            events = None
+            for name, rows in decide().items():
+                part = rows.select(
+                    *(F.struct(*SCHEMAS[n].names).alias(n) if n == name else F.lit(None).cast(s).alias(n) for n, s in SCHEMAS.items())
+                )
+                events = part if events is None else events.unionByName(part)
+            if events is None:
+                return
+            written = hadoop.Path(folder, f"_{uuid.uuid4().hex}")
+            events.coalesce(1).write.parquet(written.toString())
+            try:
+                context.rename(written, hadoop.Path(folder, f"commit={number}"), plain)
+                return
+            except Py4JJavaError as exc:
+                files.delete(written, True)  # made above, and nobody else's
+                if "FileAlreadyExistsException" not in str(exc.java_exception):
+                    raise
+
+    def log_run(self, model_name: str, run: dict, layers: list[int], weights: list[float]) -> tuple[dict[str, DataFrame], int]:
+        """The rows that log a run and register its model, and the version it gets: the largest so far + 1."""
+        versions = self.versions().where(F.col("model_name") == model_name)
+        version = (versions.agg(F.max("version")).first()[0] or 0) + 1
+        made = (model_name, version, run["run_id"], run["end_time"], layers, weights)
+        return {
+            RUNS: self.spark.createDataFrame([tuple(run[name] for name in RUN_SCHEMA.names)], RUN_SCHEMA),
+            VERSIONS: self.spark.createDataFrame([made], VERSION_SCHEMA),
+        }, version
+
+
+def open_registry(spark: SparkSession, tables_dir: str, registry_dir: str | None = None, append: bool = False) -> RegistryLog:
+    """The registry of ``tables_dir`` with the log in ``registry_dir``.
+
+    Without one, the session's ``spark.feedlearn.registry.dir`` names the log. Where
+    neither is given, readers see the tables alone and writers get a new folder.
+    """
+    folder = registry_dir or spark.conf.get(REGISTRY_DIR, None)
+    return RegistryLog(spark, tables_dir, folder or (run_dir(spark, "registry") if append else None))

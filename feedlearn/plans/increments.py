@@ -8,33 +8,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlearn.functions.records import RECORD_COLUMNS, clean_records, record_view, features_vector
-from feedlearn.functions.timefmt import EPOCH_CURSOR, cursor_literal, parse_cursor
+from feedlearn.functions.timefmt import EPOCH_CURSOR, cursor_literal
 from feedlearn.operators import increments, publish, registry, sampling
+from feedlearn.operators.runlog import RegistryLog, open_registry
 from feedlearn.plans.sqltext import CHAMPIONS_CTE, CLEAN, EPOCH, RECORD_VIEW
 from feedlearn.session import run_dir
-from feedlearn.sources.tables import RUNS, TRANSITIONS, VERSIONS, read_records, read_table
+from feedlearn.sources.tables import read_records
 
 DEFAULT_MODEL = "digit-mlp"
 
 
-def champion_of(spark: SparkSession, tables_dir: str, model_name: str) -> dict:
+def champion_in(log: RegistryLog, model_name: str) -> dict:
     """The champion of one model as a small dict (version, accuracy, cursor
     in epoch microseconds, weights present, run id). A model without versions
     has no champion and the epoch cursor."""
-    champs = registry.champions(
-        read_table(spark, tables_dir, VERSIONS),
-        read_table(spark, tables_dir, TRANSITIONS),
-        read_table(spark, tables_dir, RUNS),
-    )
     row = (
-        champs.where(F.col("model_name") == F.lit(model_name))
+        registry.champions(log.versions(), log.transitions(), log.runs())
+        .where(F.col("model_name") == F.lit(model_name))
         .select("champion_version", "champion_accuracy", F.unix_micros("cursor").alias("cursor_us"), "has_weights",
                 "run_id")
         .first()
     )
     if row is None:
-        epoch_us = spark.range(1).select(F.unix_micros(parse_cursor(F.lit(EPOCH_CURSOR)))).first()[0]
-        return {"version": None, "accuracy": 0.0, "cursor_us": epoch_us, "has_weights": False, "run_id": None}
+        return {"version": None, "accuracy": 0.0, "cursor_us": 0, "has_weights": False, "run_id": None}
     return {
         "version": row["champion_version"],
         "accuracy": float(row["champion_accuracy"]),
@@ -44,6 +40,11 @@ def champion_of(spark: SparkSession, tables_dir: str, model_name: str) -> dict:
     }
 
 
+def champion_of(spark: SparkSession, tables_dir: str, model_name: str) -> dict:
+    """``champion_in`` the registry of ``tables_dir``."""
+    return champion_in(open_registry(spark, tables_dir), model_name)
+
+
 def _cursor_of_champion(model: str) -> str:
     return f"coalesce((SELECT max(cursor) FROM champions WHERE model_name = '{model}'), {EPOCH})"
 
@@ -198,11 +199,10 @@ def retraining_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Rows are first reduced to one row per micro-batch; the small set of model
     cursors (one per model) is then broadcast against the batches."""
-    champs = registry.champions(
-        read_table(spark, tables_dir, VERSIONS),
-        read_table(spark, tables_dir, TRANSITIONS),
-        read_table(spark, tables_dir, RUNS),
-    ).select("model_name", "champion_version", "cursor")
+    log = open_registry(spark, tables_dir)
+    champs = registry.champions(log.versions(), log.transitions(), log.runs()).select(
+        "model_name", "champion_version", "cursor"
+    )
     batches = increments.batch_sizes(clean_records(read_records(spark, tables_dir))).select(
         F.col("ingest_timestamp").alias("_ts"), F.col("rows").alias("_n")
     )

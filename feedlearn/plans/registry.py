@@ -4,18 +4,20 @@ replay, Production tenure, the registry listing and run summaries."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedlearn.operators import registry
+from feedlearn.operators.runlog import open_registry
 from feedlearn.plans.sqltext import CHAMPIONS_CTE, STAGES_CTE, cursor
-from feedlearn.sources.tables import RUNS, TRANSITIONS, VERSIONS, read_table
+from feedlearn.sources.tables import TRANSITIONS
+
+#: A challenger must beat the champion's accuracy by more than this.
+PROMOTION_MARGIN = 0.01
 
 
 def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    return (
-        read_table(spark, tables_dir, RUNS),
-        read_table(spark, tables_dir, VERSIONS),
-        read_table(spark, tables_dir, TRANSITIONS),
-    )
+    log = open_registry(spark, tables_dir)
+    return log.runs(), log.versions(), log.transitions()
 
 
 REGISTRY_CURRENT_STAGES_SQL = f"WITH {STAGES_CTE} SELECT * FROM stages"
@@ -42,8 +44,9 @@ NEXT_MODEL_VERSION_SQL = (
 
 
 def next_model_version(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The version number the next logged run of each model receives."""
-    return registry.next_versions(read_table(spark, tables_dir, VERSIONS))
+    """The version number the next logged run of each model receives
+    (``RegistryLog.log_run`` appends the run under it)."""
+    return registry.next_versions(open_registry(spark, tables_dir).versions())
 
 
 PROMOTION_REPLAY_SQL = """
@@ -92,7 +95,7 @@ FROM n WHERE to_stage = 'Production'
 
 def production_tenure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every period a version spent in Production."""
-    return registry.production_tenure(read_table(spark, tables_dir, TRANSITIONS))
+    return registry.production_tenure(open_registry(spark, tables_dir).transitions())
 
 
 MODEL_REGISTRY_VIEW_SQL = f"""
@@ -155,4 +158,46 @@ FROM (SELECT run_id, {cursor('resume_from')} AS resume_from_ts, {cursor('last_ti
 
 def parse_run_cursors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each run's text cursors as UTC timestamps."""
-    return registry.run_cursors(read_table(spark, tables_dir, RUNS))
+    return registry.run_cursors(open_registry(spark, tables_dir).runs())
+
+
+PROMOTE_LATEST_CHALLENGER_SQL = f"""
+WITH {CHAMPIONS_CTE},
+n AS (SELECT model_name, max(version) AS challenger_version FROM stages WHERE stage = 'None' GROUP BY model_name),
+b AS (SELECT c.model_name, c.champion_version, c.champion_accuracy, n.challenger_version,
+             r.accuracy AS challenger_accuracy,
+             n.challenger_version IS NOT NULL AND NOT isnan(coalesce(r.accuracy, 'nan') - c.champion_accuracy)
+             AND coalesce(r.accuracy - c.champion_accuracy > 0.01::DOUBLE, false) AS promoted
+      FROM champions c
+      LEFT JOIN n USING (model_name)
+      LEFT JOIN versions v ON v.model_name = n.model_name AND v.version = n.challenger_version
+      LEFT JOIN model_runs r ON r.run_id = v.run_id)
+SELECT *, CASE WHEN promoted THEN challenger_version ELSE champion_version END AS new_champion FROM b
+"""
+
+
+def promote_latest_challenger(
+    spark: SparkSession, tables_dir: str, force: bool = False, registry_dir: str | None = None
+) -> DataFrame:
+    """Make each model's newest version without a stage the champion if it is better.
+
+    The stage changes are appended to the registry's log (``registry_dir``, or the
+    session's ``spark.feedlearn.registry.dir``), where later lookups and training
+    cycles find them. ``new_champion`` is looked up there after the changes.
+    """
+    log = open_registry(spark, tables_dir, registry_dir, append=True)
+    decided: list[DataFrame] = []
+
+    def decide() -> dict[str, DataFrame]:
+        runs, versions, transitions = log.runs(), log.versions(), log.transitions()
+        # These tables list their files now, so the rows stay those of before the changes.
+        rows = registry.challengers(versions, transitions, runs, force, PROMOTION_MARGIN)
+        decided[:] = [rows]
+        promoted = rows.where("promoted").select("model_name", F.col("challenger_version").alias("version"))
+        if promoted.isEmpty():
+            return {}
+        return {TRANSITIONS: registry.promotion_events(promoted, versions, transitions, "trainer")}
+
+    log.commit(decide)
+    after = registry.champions(log.versions(), log.transitions(), log.runs())
+    return decided[0].join(after.select("model_name", F.col("champion_version").alias("new_champion")), "model_name")

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedlearn.functions.records import FEATURES
+from feedlearn.functions.records import FEATURES, clean_records, trainable
 from feedlearn.operators import mlp, scoring, training
 from feedlearn.operators.runlog import RegistryLog
 from feedlearn.plans import learning, models
@@ -227,3 +227,50 @@ def test_training_rejects_untrainable_rows(spark):
     df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in FEATURES) + ", label int")
     with pytest.raises(ValueError, match="finite features"):
         training.train(df, training.TrainConfig(epochs=1))
+
+
+def test_cycle_fills_its_cap_with_trainable_rows(spark):
+    row = learning.continual_learning_cycle(spark, tables("sf0.01")).first()
+    clean = spark.read.parquet(f"{tables('sf0.01')}/digit_records.parquet").where(trainable())
+    used = clean_records(clean).where((F.col("ingest_timestamp") > row.resume_from) & (F.col("ingest_timestamp") <= row.last_timestamp))
+    assert row.new_samples_trained == used.count() >= min(3000, clean.count())
+
+
+def test_too_few_new_rows_skip_the_cycle_unless_forced(spark):
+    folder = tables("sf0.01")
+    assert learning.continual_learning_cycle(spark, folder, min_samples=10**6).collect() == []
+    assert learning.continual_learning_cycle(spark, folder, min_samples=10**6, force=True).first().promoted
+
+
+def test_settings_trained_together_equal_those_trained_alone(spark):
+    folder = tables("sf0.001")
+    together = learning.compare_training_settings(spark, folder, shards=2).collect()
+    assert [(r.epochs, r.learning_rate) for r in together] == learning.SETTINGS
+    alone = [learning.compare_training_settings(spark, folder, [s, s], shards=2).collect() for s in learning.SETTINGS]
+    assert [r.correct for r in together] == [r[0].correct for r in alone] and all(len(r) == 1 for r in alone)
+    best = [r for r in together if r.best]
+    assert len(best) == 1 and best[0].accuracy == max(r.accuracy for r in together)
+
+
+def test_backtest_predictions_do_not_depend_on_later_days(spark, tmp_path):
+    rows = spark.read.parquet(f"{tables('sf0.001')}/digit_records.parquet")
+    last = rows.agg(F.max("ingest_timestamp")).first()[0]
+    other = F.when(F.datediff(F.lit(last), F.col("ingest_timestamp")) < 2, 9 - F.col("label")).otherwise(F.col("label"))
+    rows.withColumn("label", other).write.parquet(f"{tmp_path}/digit_records.parquet")
+    days = [learning.day_ahead_backtest(spark, str(folder), shards=1).collect() for folder in (tables("sf0.001"), tmp_path)]
+    assert days[0][:-2] == days[1][:-2] and days[0][-1] != days[1][-1]
+    assert days[0][0].correct is None and days[0][-1].accuracy > 0.3
+    assert [r.rows_before for r in days[0]] == [sum(x.rows for x in days[0][:i]) for i in range(len(days[0]))]
+
+
+def test_both_models_are_compared_on_the_same_rows(spark):
+    folder = tables("sf0.01")
+    champ = champion_of(spark, folder, "digit-mlp")
+    untrained = learning.champion_vs_challenger_same_rows(spark, folder, epochs=0).first()
+    # Without training, the challenger is the champion.
+    assert untrained.champion_version == champ["version"]
+    assert untrained.challenger_correct == untrained.champion_correct and not untrained.promote
+    trained = learning.champion_vs_challenger_same_rows(spark, folder, shards=1).first()
+    assert trained.champion_correct == untrained.champion_correct < trained.challenger_correct and trained.promote
+    new = learning.champion_vs_challenger_same_rows(spark, folder, model_name="new").first()
+    assert (new.champion_version, new.champion_correct, new.champion_accuracy) == (None, None, 0.0)

@@ -29,6 +29,7 @@ CASES = [
     (registry.champion_lookup, registry.CHAMPION_LOOKUP_SQL),
     (registry.next_model_version, registry.NEXT_MODEL_VERSION_SQL),
     (registry.promotion_replay, registry.PROMOTION_REPLAY_SQL),
+    (registry.promote_latest_challenger, registry.PROMOTE_LATEST_CHALLENGER_SQL),
     (registry.production_tenure, registry.PRODUCTION_TENURE_SQL),
     (registry.model_registry_view, registry.MODEL_REGISTRY_VIEW_SQL),
     (registry.run_outcome_summary, registry.RUN_OUTCOME_SUMMARY_SQL),
