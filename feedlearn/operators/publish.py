@@ -1,14 +1,49 @@
 """Publishing rows as topic messages: one unkeyed UTF-8 JSON message per
 row, stamped with its produce time, written to Kafka or to a topic-shaped
-Parquet sink (key, value, topic, partition, offset, timestamp)."""
+Parquet sink (key, value, topic, partition, offset, timestamp).
+
+Kafka gives each message its offset. For the Parquet sink, a publisher first claims
+a range of offsets in each partition, in a commit that only one publisher can make
+at a time. Offsets are therefore unique and rise from one publish to the next."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlearn.functions.codec import encode_message
 from feedlearn.functions.records import MESSAGE_FIELDS, PRODUCE_TS
+from feedlearn.sources.commits import commit, read_commits
+from feedlearn.sources.tables import FEED_SCHEMA
+
+CLAIM_SCHEMA = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("partition", T.IntegerType()),
+        T.StructField("first_offset", T.LongType()),
+        T.StructField("end_offset", T.LongType()),
+    ]
+)
+
+
+def claim_offsets(spark: SparkSession, path: str, topic: str, sizes: dict[int, int]) -> dict[int, int]:
+    """Reserve ``sizes[partition]`` offsets in each partition of a topic kept in the files
+    at ``path``; returns where each range starts: behind all messages and earlier claims."""
+    folder = f"{path.rstrip('/')}/_offsets"
+    first: dict[int, int] = {}
+
+    def decide() -> DataFrame:
+        claims = read_commits(spark, folder, CLAIM_SCHEMA)
+        written = read_commits(spark, path, FEED_SCHEMA).select("topic", "partition", (F.col("offset") + 1).alias("end_offset"))
+        known = claims.select("topic", "partition", "end_offset").unionByName(written).where(F.col("topic") == topic)
+        ends = {r["partition"]: r["end"] for r in known.groupBy("partition").agg(F.max("end_offset").alias("end")).collect()}
+        first.update({p: ends.get(p, 0) for p in sizes})
+        return spark.createDataFrame([(topic, p, first[p], first[p] + n) for p, n in sizes.items()], CLAIM_SCHEMA)
+
+    if sizes:
+        commit(spark, folder, decide)
+    return first
 
 
 def to_messages(
@@ -18,24 +53,27 @@ def to_messages(
     partitions: int = 1,
     clock: Column | None = None,
     interval_s: float = 0.0,
-    first_offset: int = 0,
+    first_offsets: dict[int, int] | None = None,
 ) -> DataFrame:
     """Topic messages for ``rows``, sent in ``order``.
 
     Unkeyed messages go round-robin over ``partitions``; the offset within a
-    partition grows with send order. The produce time is the publish clock
+    partition grows with send order, from ``first_offsets`` (see
+    ``claim_offsets``) or 0. The produce time is the publish clock
     (one value per query) plus ``interval_s`` per message sent before.
     """
     now = clock if clock is not None else F.current_timestamp()
     seq = F.col(order).cast("bigint")
     produce = F.unix_micros(now) / F.lit(1_000_000.0) + seq * F.lit(float(interval_s))
     stamped = rows.withColumn(PRODUCE_TS, produce)
+    partition = F.pmod(seq, F.lit(int(partitions))).cast("int")
+    starts = [F.lit(int((first_offsets or {}).get(p, 0))) for p in range(int(partitions))]
     return stamped.select(
         F.lit(None).cast("binary").alias("key"),
         encode_message(MESSAGE_FIELDS).alias("value"),
         F.lit(topic).alias("topic"),
-        F.pmod(seq, F.lit(int(partitions))).cast("int").alias("partition"),
-        (F.lit(int(first_offset)) + F.floor(seq / F.lit(int(partitions)))).cast("bigint").alias("offset"),
+        partition.alias("partition"),
+        (F.get(F.array(*starts), partition) + F.floor(seq / F.lit(int(partitions)))).cast("bigint").alias("offset"),
         F.timestamp_millis(F.floor(F.col(PRODUCE_TS) * F.lit(1000.0)).cast("bigint")).alias("timestamp"),
     )
 

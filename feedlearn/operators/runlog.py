@@ -1,25 +1,22 @@
 """The model registry's memory: given history tables plus a log of later events.
 
 Given tables are read in place and never rewritten. Runs, versions with their weights
-and stage changes that jobs add go to a log folder, where each commit is one numbered
-folder. It is written under a hidden name and then renamed, which only one writer can do
-for a number, so a reader sees a commit whole or not at all, and a writer that comes
-second reads the registry again and decides anew. Every registry job reads both.
+and stage changes that jobs add are committed together to a log folder. Every registry
+job reads both.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Callable
+from functools import reduce
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlearn.session import run_dir
+from feedlearn.sources.commits import commit, read_commits
 from feedlearn.sources.tables import RUNS, TRANSITIONS, VERSIONS, read_table
 
 #: Session setting that names the lasting log folder for all jobs.
@@ -89,12 +86,7 @@ class RegistryLog:
     def _appended(self, name: str) -> DataFrame:
         if self.log_dir is None:
             return self.spark.createDataFrame([], SCHEMAS[name])
-        try:
-            events = self.spark.read.schema(EVENT_SCHEMA).parquet(self.log_dir)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" in str(exc):
-                return self.spark.createDataFrame([], SCHEMAS[name])
-            raise
+        events = read_commits(self.spark, self.log_dir, EVENT_SCHEMA)
         return events.where(F.col(name).isNotNull()).select(f"{name}.*")
 
     def table(self, name: str) -> DataFrame:
@@ -122,32 +114,17 @@ class RegistryLog:
         ``decide`` reads this registry. It is called again when another writer has
         committed since, so what it decides always follows from the latest state.
         """
-        hadoop = self.spark.sparkContext._jvm.org.apache.hadoop.fs
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        folder = hadoop.Path(self.log_dir)
-        files = folder.getFileSystem(conf)
-        context = hadoop.FileContext.getFileContext(folder.toUri(), conf)
-        plain = self.spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
-        while True:
-            known = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
-            number = max((int(name[7:]) for name in known if name.startswith("commit=")), default=0) + 1
-            events = None
-            for name, rows in decide().items():
-                part = rows.select(
-                    *(F.struct(*SCHEMAS[n].names).alias(n) if n == name else F.lit(None).cast(s).alias(n) for n, s in SCHEMAS.items())
+
+        def events() -> DataFrame | None:
+            parts = [
+                rows.select(
+                    *(F.struct(*s.names).alias(n) if n == name else F.lit(None).cast(s).alias(n) for n, s in SCHEMAS.items())
                 )
-                events = part if events is None else events.unionByName(part)
-            if events is None:
-                return
-            written = hadoop.Path(folder, f"_{uuid.uuid4().hex}")
-            events.coalesce(1).write.parquet(written.toString())
-            try:
-                context.rename(written, hadoop.Path(folder, f"commit={number}"), plain)
-                return
-            except Py4JJavaError as exc:
-                files.delete(written, True)  # made above, and nobody else's
-                if "FileAlreadyExistsException" not in str(exc.java_exception):
-                    raise
+                for name, rows in decide().items()
+            ]
+            return reduce(DataFrame.unionByName, parts) if parts else None
+
+        commit(self.spark, self.log_dir, events)
 
     def log_run(self, model_name: str, run: dict, layers: list[int], weights: list[float]) -> tuple[dict[str, DataFrame], int]:
         """The rows that log a run and register its model, and the version it gets: the largest so far + 1."""

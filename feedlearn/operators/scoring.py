@@ -129,6 +129,24 @@ def predict_labels(records: DataFrame, model: Model) -> DataFrame:
     return scorable(records).select(*FEATURES, *COPIED).mapInArrow(run, PREDICTION_SCHEMA)
 
 
+def classify(rows: DataFrame, model: Model, schema: str) -> DataFrame:
+    """Every row with the model's version and predicted class, which is null
+    where a feature is missing or not finite. ``schema`` lists the columns to
+    keep, then ``model_version`` and ``prediction``."""
+    layers, weights, version = model.layers, model.weights, model.version
+    names = T.StructType.fromDDL(schema).names
+
+    def run(batches):
+        for batch in batches:
+            x = _feature_columns(batch)
+            good = np.isfinite(x).all(axis=1)
+            predicted = mlp.predict(mlp.logits(layers, weights, np.where(good[:, None], x, 0.0)))
+            made = [pa.array(np.full(len(x), version, np.int32)), pa.array(predicted.astype(np.int32), mask=~good)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names[:-2]), *made], names=names)
+
+    return rows.select(*names[:-2], *FEATURES).mapInArrow(run, schema)
+
+
 def _chunks(models: list[Model]) -> list[list[Model]]:
     out, cur, size = [], [], 0
     for m in models:

@@ -13,7 +13,7 @@ from feedlearn.operators import increments, publish, registry, sampling
 from feedlearn.operators.runlog import RegistryLog, open_registry
 from feedlearn.plans.sqltext import CHAMPIONS_CTE, CLEAN, EPOCH, RECORD_VIEW
 from feedlearn.session import run_dir
-from feedlearn.sources.tables import read_records
+from feedlearn.sources.tables import FEED_SCHEMA, read_records
 
 DEFAULT_MODEL = "digit-mlp"
 
@@ -172,12 +172,19 @@ def publish_sampled_messages(
     partitions: int = 1,
 ) -> DataFrame:
     """Publish ``n`` drawn clean rows as messages to a topic and return the
-    messages as written (read back from the topic files)."""
+    messages as written (read back from the topic files). Publishing again to
+    the same ``topic_path`` goes on behind the messages there."""
     draws = sampling.sample_with_replacement(_clean(spark, tables_dir), n, seed, RECORD_COLUMNS)
-    messages = publish.to_messages(draws, topic, order="draw", partitions=partitions)
+    if draws.isEmpty():
+        n = 0
     path = topic_path or f"{run_dir(spark, 'publish')}/topic"
-    publish.write_topic(messages, path)
-    return spark.read.parquet(path).where(F.col("topic") == F.lit(topic)).select(
+    sizes = {p: len(range(p, n, partitions)) for p in range(min(n, partitions))}
+    first = publish.claim_offsets(spark, path, topic, sizes)
+    publish.write_topic(publish.to_messages(draws, topic, order="draw", partitions=partitions, first_offsets=first), path)
+    mine = F.lit(False)
+    for p, size in sizes.items():
+        mine |= (F.col("partition") == p) & F.col("offset").between(first[p], first[p] + size - 1)
+    return spark.read.schema(FEED_SCHEMA).parquet(path).where((F.col("topic") == F.lit(topic)) & mine).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )
 

@@ -10,10 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlearn.functions.codec import encode_message
-from feedlearn.functions.records import INGEST_TS, RECORD_COLUMNS, clean_records, features_vector, record_view
+from feedlearn.functions.records import INGEST_DATE, INGEST_TS, RECORD_COLUMNS, clean_records, features_vector, record_view
 from feedlearn.functions.timefmt import EPOCH_CURSOR
 from feedlearn.operators import analytics, increments, profiles, quality
+from feedlearn.operators.compaction import compact_records
 from feedlearn.plans.sqltext import CLEAN, EPOCH, FEATURE_LIST, RECORD_VIEW
+from feedlearn.session import run_dir
 from feedlearn.sources.tables import read_records, spread
 
 LABEL_DISTRIBUTION_SQL = (
@@ -178,3 +180,18 @@ def approx_latency_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_distinct_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate distinct feature vectors among clean rows, per label and overall."""
     return profiles.distinct_images(read_records(spark, tables_dir))
+
+
+COMPACT_RECORD_STORE_SQL = f"""
+SELECT (ingest_timestamp AT TIME ZONE 'UTC')::DATE AS ingest_date, {RECORD_VIEW} FROM digit_records
+"""
+
+
+def compact_record_store(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, file_bytes: int = 256 << 20
+) -> DataFrame:
+    """Rewrite the many small files that the ingest leaves into few large ones per
+    arrival day, in ``out_dir`` (a new folder by default); returns the new table."""
+    path = out_dir or f"{run_dir(spark, 'compacted')}/records"
+    stored = compact_records(read_records(spark, tables_dir), path, file_bytes)
+    return record_view(stored, [INGEST_DATE]).select(INGEST_DATE, "features", "label", "produce_timestamp", INGEST_TS, "latency_ms")

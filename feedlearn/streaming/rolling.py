@@ -11,8 +11,12 @@ batch. State lives in the checkpointed state store, not on the driver.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from feedlearn.functions.codec import validate_frame
 from feedlearn.functions.records import INGEST_TS, LABEL, LATENCY, PRODUCE_TS
@@ -20,35 +24,60 @@ from feedlearn.functions.records import INGEST_TS, LABEL, LATENCY, PRODUCE_TS
 BATCH = "_batch"
 
 
-def _upsert_sink(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+def write_batch(batch: DataFrame, batch_id: int, path: str) -> None:
+    """Write a micro-batch to a folder of its own, so that a replay takes its place."""
+    batch.write.mode("overwrite").parquet(f"{path}/{BATCH}={batch_id}")
+
+
+def start_batches(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint_path: str,
+    mode: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start a query that hands every micro-batch to ``handle``. It runs until stopped,
+    or with ``available_now`` until the source is drained."""
+    query = stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint_path)
+    if available_now:
+        query = query.trigger(availableNow=True)
+    elif processing_time:
+        query = query.trigger(processingTime=processing_time)
+    return query.start()
 
-    return write
+
+def finish(query: StreamingQuery, drain: bool = False) -> None:
+    """Wait until a query has ended, or with ``drain`` until it has read all there is, and pass on its error."""
+    try:
+        if drain:
+            query.processAllAvailable()
+        else:
+            query.awaitTermination()
+    finally:
+        if query.isActive:
+            query.stop()
+    if query.exception() is not None:
+        raise query.exception()
 
 
 def run_update_aggregate(
     aggregate: DataFrame, results_path: str, checkpoint_path: str, available_now: bool = True
 ) -> None:
     """Run a streaming aggregate to the end of the available input."""
-    query = (
-        aggregate.writeStream.outputMode("update")
-        .foreachBatch(_upsert_sink(results_path))
-        .option("checkpointLocation", checkpoint_path)
-    )
-    if available_now:
-        query = query.trigger(availableNow=True)
-    q = query.start()
+    write = lambda batch, batch_id: write_batch(batch, batch_id, results_path)
+    finish(start_batches(aggregate, write, checkpoint_path, "update", available_now), drain=not available_now)
+
+
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of all micro-batches written to ``path``."""
+    empty = spark.createDataFrame([], schema)
     try:
-        if available_now:
-            q.awaitTermination()
-        else:
-            q.processAllAvailable()
-    finally:
-        if q.isActive:
-            q.stop()
-    if q.exception() is not None:
-        raise q.exception()
+        return spark.read.schema(empty.schema).parquet(path).select(*empty.columns)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return empty
+        raise
 
 
 def current_values(spark: SparkSession, results_path: str, keys: list[str], values: list[str],
@@ -64,8 +93,8 @@ def current_values(spark: SparkSession, results_path: str, keys: list[str], valu
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-#: Epoch seconds at the end of the year 9999, the last that timestamps print.
-LAST_SECOND = 253402300800.0
+#: Epoch seconds that a timestamp can hold, with room for the windows around them.
+LAST_SECOND = 9.2e12
 
 
 def ingest_rate_windows(records: DataFrame, seconds: int = 10) -> DataFrame:
@@ -82,8 +111,8 @@ def ingest_rate_windows(records: DataFrame, seconds: int = 10) -> DataFrame:
 def recent_latency_windows(records: DataFrame, length_s: int = 30, slide_s: int = 10) -> DataFrame:
     """Rows and mean latency per sliding produce-time window.
 
-    Produce times that are missing, not finite or beyond the year 9999 (such
-    as microseconds sent for seconds) belong to no window and are left out.
+    Produce times that are missing, not finite or beyond what a timestamp can
+    hold (the year 290,000 or so) belong to no window and are left out.
     """
     produce = F.col(PRODUCE_TS)
     t = records.where(F.abs(produce) < F.lit(LAST_SECOND)).withColumn("_produced", F.timestamp_micros((produce * 1e6).cast("bigint")))

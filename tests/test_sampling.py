@@ -24,18 +24,13 @@ def small(spark):
     return spark.createDataFrame(rows, "a double, b double, label int")
 
 
-def test_copy_index_counts_every_copy(small):
-    keyed = sampling.with_copy_index(small, ["a", "b", "label"])
-    assert keyed.count() == small.count()
-    hot = keyed.where((F.col("a") == 1.0) & (F.col("b") == 2.0) & (F.col("label") == 1))
-    assert sorted(r[0] for r in hot.select("copy_index").collect()) == list(range(40))
-
-
 @pytest.mark.parametrize("fraction", [0.8, 0.5, 0.0, 1.0])
 def test_exact_split_sizes(small, fraction):
     split = sampling.exact_split(small, fraction, seed=7)
-    counts = Counter(r["split"] for r in split.collect())
+    rows = split.collect()
+    counts = Counter(r["split"] for r in rows)
     n = small.count()
+    assert Counter(repr(tuple(r)[:3]) for r in rows) == Counter(repr(tuple(r)) for r in small.collect())
     assert counts["train"] == math.floor(fraction * n)
     assert counts["train"] + counts["test"] == n
 
@@ -49,10 +44,10 @@ def test_exact_split_ignores_partitioning(small):
 
 
 def test_train_test_split_job(spark):
-    folder = tables("odd")
+    folder = tables("sf0.01")
     split = jobs.train_test_split(spark, folder).collect()
     n = clean_records(spark.read.parquet(f"{folder}/digit_records.parquet")).count()
-    assert len(split) == n
+    assert len(split) == n > 5000
     assert sum(r["split"] == "train" for r in split) == math.floor(0.8 * n)
 
 
@@ -72,18 +67,29 @@ def test_copy_aware_split_keeps_images_together(spark):
 
 
 def test_epoch_batches_laws(small):
-    out = sampling.epoch_batches(small, epochs=3, batch_size=8, seed=1, rows_per_shard=30).collect()
+    out = sampling.epoch_batches(small, epochs=3, batch_size=8, seed=1, shards=3).collect()
     n = small.count()
     assert len(out) == 3 * n
+    every = Counter(repr(tuple(r)) for r in small.collect())
     for epoch in (1, 2, 3):
         sizes = Counter(r["batch"] for r in out if r["epoch"] == epoch)
-        assert sum(sizes.values()) == n
+        assert Counter(repr((r["a"], r["b"], r["label"])) for r in out if r["epoch"] == epoch) == every
         assert sorted(sizes) == list(range(len(sizes)))
-        shards = math.ceil(n / 30)
-        assert sum(1 for s in sizes.values() if s != 8) <= shards
+        assert sum(1 for s in sizes.values() if s != 8) <= 3
     first = Counter((r["batch"], r["a"], r["b"]) for r in out if r["epoch"] == 1)
     second = Counter((r["batch"], r["a"], r["b"]) for r in out if r["epoch"] == 2)
     assert first != second
+    moved = sampling.epoch_batches(small.repartition(5), epochs=3, batch_size=8, seed=1, shards=3).collect()
+    assert Counter(map(repr, moved)) == Counter(map(repr, out))
+
+
+def test_draws_take_rows_as_they_are(small):
+    draws = sampling.sample_with_replacement(small, 4000, seed=2).collect()
+    assert sorted(r["draw"] for r in draws) == list(range(4000))
+    times = Counter(repr(tuple(r)[1:]) for r in draws)
+    pool = Counter(repr(tuple(r)) for r in small.collect())
+    assert set(times) == set(pool)
+    assert all(abs(times[k] - 4000 * c / small.count()) < 5 * math.sqrt(4000 * c / small.count()) for k, c in pool.items())
 
 
 def test_sample_with_replacement_laws(spark):
@@ -125,7 +131,7 @@ def greedy_schedule(batch_sizes: list[tuple], max_rows: int) -> list[tuple]:
 
 @pytest.mark.parametrize("max_rows", [3000, 250, 1])
 def test_increment_schedule_matches_greedy_walk(spark, max_rows):
-    folder = tables("odd")
+    folder = tables("sf0.01")
     clean = clean_records(spark.read.parquet(f"{folder}/digit_records.parquet"))
     sizes = [(r[0], r[1]) for r in clean.groupBy("ingest_timestamp").count().collect()]
     want = greedy_schedule(sizes, max_rows)

@@ -105,7 +105,7 @@ def test_stream_validation_counts_every_row(spark):
 
 def test_results_keep_latest_value_per_group(spark):
     work = scratch()
-    sink = rolling._upsert_sink(f"{work}/results")
+    sink = lambda batch, batch_id: rolling.write_batch(batch, batch_id, f"{work}/results")
     sink(spark.createDataFrame([(1, 5), (2, 7)], "label int, count bigint"), 0)
     sink(spark.createDataFrame([(1, 9)], "label int, count bigint"), 1)
     # Replaying a batch id rewrites it rather than adding to it.
