@@ -162,7 +162,8 @@ def train_quality_net(
         net = fit(table.column("text").combine_chunks(), y, (share / drawn)[y], seed, steps)
         yield pa.RecordBatch.from_arrays([pa.array([p.tobytes() for p in net.parts()])], names=["part"])
 
-    parts = [row[0] for row in sample.coalesce(1).mapInArrow(run, "part binary").collect()]
+    # Only the sample moves to the task that learns; coalescing would read all documents there.
+    parts = [row[0] for row in sample.repartition(1).mapInArrow(run, "part binary").collect()]
     if not parts:
         return None
     shapes = [p.shape for p in ByteNet.fresh(0).parts()]

@@ -5,7 +5,8 @@ centroid, as a code: its offset from the centroid, cut into subspaces, each give
 the nearest of a few prototypes. Every vector is also a query. It visits each list
 whose border with its own list is near enough. How near is measured first: some
 vectors are compared with all others, which shows how far linked vectors lie from the
-borders between them. In a list, distances to all codes come from a table of the
+borders between them. Where too few of these have links to tell, queries go half the
+length of a link beyond a border, which reaches every link from one of its ends. In a list, distances to all codes come from a table of the
 query's distances to the prototypes. What the codes' known errors leave possible is
 decided by the exact cosine. A pair that only one of the two finds counts for both.
 
@@ -30,6 +31,7 @@ from feedlearn.llm.tables import Workspace
 
 _TILE = 2048
 _STEPS = 256
+_ENOUGH = 100  # vectors with links that tell how far links reach over borders
 
 
 def nearest(rows: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -105,10 +107,26 @@ def _units(column: pa.Array, dimensions: int) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1)[:, None]
 
 
+def fit_quantiser(sample: DataFrame, dimensions: int, lists: int) -> Quantiser:
+    """The quantiser of a bounded sample, fitted in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units = [_units(batch.column("vector"), dimensions) for batch in batches if batch.num_rows]
+        if units:
+            made = Quantiser.fit(np.concatenate(units), lists)
+            parts = [made.centres, *made.prototypes]
+            columns = [pa.array(range(len(parts)), pa.int32()), pa.array([len(p) for p in parts], pa.int32()), pa.array([p.tobytes() for p in parts])]
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "rows", "part"])
+
+    rows = sample.select("vector").mapInArrow(run, "place int, rows int, part binary").collect()
+    centres, *prototypes = (np.frombuffer(r["part"]).reshape(r["rows"], -1) for r in sorted(rows, key=lambda r: r["place"]))
+    return Quantiser(centres, prototypes)
+
+
 def border_distances(
     classes: DataFrame, index: Broadcast[Quantiser], ids: np.ndarray, probes: np.ndarray, least: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """How far the links of ``probes`` lie from borders, ascending, and the share of links up to there.
+) -> tuple[int, np.ndarray, np.ndarray]:
+    """How many ``probes`` have links, how far these lie from borders, ascending, and the share up to there.
 
     What counts is the end of a link that is nearer to the border between the lists of
     both, as one visit finds the pair. Each probe's links weigh as much as another's.
@@ -134,7 +152,7 @@ def border_distances(
     probe, step = np.divmod(found.column("key").to_numpy(), _STEPS + 1)
     n = found.column("n").to_numpy()
     share = np.cumsum(np.bincount(step, n / np.bincount(probe, n)[probe], _STEPS + 1))
-    return np.arange(_STEPS + 1) * width, share / max(share[-1], 1)
+    return len(np.unique(probe)), np.arange(_STEPS + 1) * width, share / max(share[-1], 1)
 
 
 def link_vectors(
@@ -156,7 +174,8 @@ def link_vectors(
 
     The index is fitted on at most ``sample_rows`` rows, drawn by a hash, and holds
     every row. Queries visit as many lists as it takes to find the share ``found`` of the
-    links that ``probe_rows`` of these rows have in the whole table.
+    links that ``probe_rows`` of these rows have in the whole table, or all links if few of
+    these rows have any.
     """
     work = Workspace(df, "vectors")
     values = F.col("vector")
@@ -183,13 +202,19 @@ def link_vectors(
     if total == 0:
         return single.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").cast("long").alias("component_id"), F.lit(True).alias("kept"))
 
-    sample = classes.orderBy(F.xxhash64("id")).select("id", "vector").limit(sample_rows).toArrow()
-    units = _units(sample.column("vector").combine_chunks(), dimensions)
-    index = df.sparkSession.sparkContext.broadcast(Quantiser.fit(units, max(1, min(len(units) // 16, int(total**0.5)))))
+    n_sample = min(sample_rows, total)
+    sample = classes.orderBy(F.xxhash64("id"), "id").select("id", "vector")
+    index = df.sparkSession.sparkContext.broadcast(
+        fit_quantiser(sample.limit(n_sample), dimensions, max(1, min(n_sample // 16, int(total**0.5))))
+    )
+    probes = sample.limit(probe_rows).toArrow()
     radius = (2 - 2 * least) ** 0.5
-    distances, share = border_distances(classes, index, sample.column("id").to_numpy()[:probe_rows], units[:probe_rows], least)
-    # Where the probes have few links, twice the spread of links without a preferred direction.
-    reach = max(2 * radius / dimensions**0.5, distances[np.searchsorted(share, min(found, share[-1]))])
+    linked, distances, share = border_distances(
+        classes, index, probes.column("id").to_numpy(), _units(probes.column("vector").combine_chunks(), dimensions), least
+    )
+    reach = radius / 2
+    if linked >= _ENOUGH:
+        reach = min(reach, max(2 * radius / dimensions**0.5, distances[np.searchsorted(share, min(found, share[-1]))]))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -107,3 +107,20 @@ def test_links_of_uneven_vectors_are_found_and_count_for_both_ends(spark):
     links, component = got.column("n_links").to_numpy(), got.column("component_id").to_numpy()
     assert (links <= wanted).all() and links.sum() >= 0.99 * wanted.sum() > 1000
     assert ((links > 0) == (np.bincount(component, minlength=len(x))[component] > 1)).all()
+
+
+@pytest.mark.parametrize("probe_rows", [1, 2048])
+def test_rare_links_of_uneven_vectors_are_found(spark, probe_rows):
+    rng = np.random.default_rng(6)
+    scale = np.arange(1, 385) ** -0.6
+    x = rng.normal(size=(4000, 384)) * scale
+    x[1:600:2] = x[0:600:2] + rng.normal(size=(300, 384)) * scale * 0.43
+    rows = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    links = link_vectors(rows, probe_rows=probe_rows).toArrow().sort_by("vec_id").column("n_links").to_numpy()
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    wanted = (x @ x.T >= 0.9).sum(axis=1) - 1
+    assert (links <= wanted).all() and links.sum() >= 0.99 * wanted.sum() > 100
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
