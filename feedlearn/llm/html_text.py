@@ -15,6 +15,7 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html import unescape
@@ -83,12 +84,6 @@ class Page:
             del column[elements:]
         del self.pieces[pieces:]
 
-    def enclosing(self, at: int, tag: str) -> int:
-        """The innermost element ``tag`` that ``at`` is or lies in, or 0."""
-        while at > 0 and self.tag[at] != tag:
-            at = self.parent[at]
-        return max(at, 0)
-
 
 def read_page(html: str) -> Page:
     """The tree of a page's block elements, with the texts they hold."""
@@ -96,6 +91,8 @@ def read_page(html: str) -> Page:
     page.add(-1, "page", [])
     closing = html.rfind(">") + 1
     before: dict[int, tuple[int, bool, bool]] = {}  # what held where a hidden element began
+    path = [0]  # open elements, from the page down
+    inside: defaultdict[str, list[int]] = defaultdict(list)  # those of each tag
 
     def take(raw: str) -> None:
         nonlocal fresh
@@ -105,22 +102,35 @@ def read_page(html: str) -> Page:
             page.text[at] += len(raw)
             page.linked[at] += len(raw) * in_link
 
+    def enter(tag: str, names: list[str]) -> None:
+        nonlocal at
+        at = page.add(at, tag, names)
+        path.append(at)
+        inside[tag].append(at)
+
+    def leave(element: int) -> None:
+        """Close an open element and all in it."""
+        nonlocal at
+        while at >= element:
+            inside[page.tag[path.pop()]].pop()
+            at = path[-1]
+
     while match := _TAG.search(html, position, closing):
         take(html[position : match.start()])
         position = match.end()
         end, tag = match[1], (match[2] or "").lower()
-        if tag not in _VOID and not end and (match[3] or "").endswith("/>") and (tag == "svg" or page.enclosing(at, "svg")):
+        if tag not in _VOID and not end and (match[3] or "").endswith("/>") and (tag == "svg" or inside["svg"]):
             continue  # only drawings have elements that close themselves
         if tag in _RAW and not end:
             over = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(html, position)
             position = over.end() if over else len(html)
             closing = max(closing, position)
         elif tag in _HIDDEN and not end:
-            at = page.add(at, tag, [])
+            enter(tag, [])
             before[at] = len(page.pieces), fresh, in_link
         elif tag in _HIDDEN:
-            if open_ := page.enclosing(at, tag):
-                at = page.parent[open_]
+            if inside[tag]:
+                leave(open_ := inside[tag][-1])
                 pieces, fresh, in_link = before[open_]
                 page.cut(open_, pieces)
         elif tag == "a":
@@ -130,15 +140,15 @@ def read_page(html: str) -> Page:
         elif tag and tag not in _INLINE:
             fresh = True
             if end:
-                open_ = page.enclosing(at, tag)
-                at = page.parent[open_] if open_ else at
+                if inside[tag]:
+                    leave(inside[tag][-1])
             elif tag not in _VOID:
                 if page.tag[at] == "p" or tag in _ENDED_BY.get(page.tag[at], ()):
-                    at = page.parent[at]
+                    leave(at)
                     if tag == "tr" and page.tag[at] == "tr":
-                        at = page.parent[at]
+                        leave(at)
                 named = " ".join(_NAMED.findall(match[3])).lower() if "=" in match[3] else ""
-                at = page.add(at, tag, re.findall(r"[a-z]+", named))
+                enter(tag, re.findall(r"[a-z]+", named))
     take(html[position:])
     return page
 

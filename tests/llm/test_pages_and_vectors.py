@@ -1,5 +1,7 @@
 """Operators on pages, URLs and vectors, on small made-up rows."""
 
+import time
+
 import numpy as np
 import pytest
 
@@ -124,3 +126,11 @@ def test_rare_links_of_uneven_vectors_are_found(spark, probe_rows):
 
 def test_no_vectors_give_no_rows(spark):
     assert link_vectors(spark.createDataFrame([], "vec_id long, embedding array<double>")).collect() == []
+
+
+def test_deep_pages_take_time_in_proportion():
+    deep = "<div>" * 100_000 + "Yes" + "</section>" * 100_000
+    started = time.monotonic()
+    page = read_page(deep)
+    assert len(page.tag) == 100_001 and page.pieces == [(100_000, "Yes", True)]
+    assert time.monotonic() - started < 20
