@@ -193,6 +193,32 @@ def version_accuracy(records: DataFrame, models: list[Model]) -> DataFrame:
     return out.groupBy("version").agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
 
 
+def accuracy_in_spans(records: DataFrame, champion: Model, spans: list[tuple[Model | None, int, int, int]]) -> DataFrame:
+    """For each (model, version, after, until): the rows that arrived in that
+    span of epoch microseconds, and how many of them the model and the
+    ``champion`` predict right. Spans may overlap; without a model only the
+    champion counts. All are scored in one pass over the rows."""
+    best = champion.layers, champion.weights
+    specs = [(m and m.layers, m and m.weights, version, after, until) for m, version, after, until in spans]
+
+    def run(batches):
+        for pdf in batches:
+            x, us, label = _features(pdf), pdf["_us"].to_numpy(), pdf[LABEL].to_numpy()
+            right = mlp.predict(mlp.logits(*best, x)) == label
+            out = []
+            for layers, weights, version, after, until in specs:
+                own = (us > after) & (us <= until)
+                if own.any():
+                    mine = int((mlp.predict(mlp.logits(layers, weights, x[own])) == label[own]).sum()) if layers else None
+                    out.append((version, int(own.sum()), mine, int(right[own].sum())))
+            made = pd.DataFrame(out, columns=["version", "rows", "own_correct", "champion_correct"])
+            yield made.astype({"own_correct": "Int64"})
+
+    rows = records.select(*FEATURES, LABEL, F.unix_micros(INGEST_TS).alias("_us"))
+    counts = rows.mapInPandas(run, "version int, rows bigint, own_correct bigint, champion_correct bigint")
+    return counts.groupBy("version").agg(*(F.sum(c).alias(c) for c in ("rows", "own_correct", "champion_correct")))
+
+
 def accuracy_by(records: DataFrame, model: Model, key: Column, name: str) -> DataFrame:
     """Rows and correct predictions of a model per value of ``key``; the key
     is computed JVM-side, and each Arrow batch is reduced to one row per key

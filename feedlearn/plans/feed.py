@@ -5,7 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlearn.operators import health, quality
+from feedlearn.functions.records import features_vector
+from feedlearn.operators import health, publish, quality
+from feedlearn.operators.recovery import recover
+from feedlearn.session import run_dir
 from feedlearn.sources.tables import read_messages, read_records, read_table
 
 DEFAULT_TOPIC = "pixel-feed"
@@ -97,3 +100,27 @@ def ingest_health_report(
     return health.health_report(
         read_messages(spark, tables_dir), read_records(spark, tables_dir), topic, as_of, window_s
     )
+
+
+def recover_unstored_messages(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
+) -> DataFrame:
+    """Store exactly the topic's messages that no committed micro-batch covers.
+
+    They go to the record table in ``out_dir`` (a new folder by default), which also
+    keeps what has been recovered: with the same folder, a second run finds nothing."""
+    progress = read_table(spark, tables_dir, "ingest_offsets")
+    found = recover(read_messages(spark, tables_dir), progress, topic, out_dir or f"{run_dir(spark, 'recovery')}/records")
+    return found.select("partition", "offset", features_vector(), "label", "produce_timestamp")
+
+
+def replay_store_to_topic(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, topic_path: str | None = None
+) -> DataFrame:
+    """Send all stored rows back to the topic, behind the messages it holds.
+
+    New messages go to the topic files at ``topic_path`` (a new folder by default); a
+    second run with the same path goes on behind the first."""
+    path = topic_path or f"{run_dir(spark, 'replay')}/topic"
+    sent = publish.replay_rows(read_records(spark, tables_dir), topic, path, read_messages(spark, tables_dir))
+    return sent.select("topic", "partition", "offset", "value", "ingest_timestamp")

@@ -45,13 +45,13 @@ def champion_of(spark: SparkSession, tables_dir: str, model_name: str) -> dict:
     return champion_in(open_registry(spark, tables_dir), model_name)
 
 
-def _cursor_of_champion(model: str) -> str:
+def cursor_of_champion_sql(model: str) -> str:
     return f"coalesce((SELECT max(cursor) FROM champions WHERE model_name = '{model}'), {EPOCH})"
 
 
 NEW_ROWS_SINCE_CHAMPION_SQL = f"""
 WITH {CHAMPIONS_CTE},
-c AS (SELECT {_cursor_of_champion(DEFAULT_MODEL)} AS cursor),
+c AS (SELECT {cursor_of_champion_sql(DEFAULT_MODEL)} AS cursor),
 n AS (SELECT count(*) AS new_rows FROM digit_records, c WHERE {CLEAN} AND ingest_timestamp > c.cursor)
 SELECT '{DEFAULT_MODEL}' AS model_name, c.cursor, n.new_rows, n.new_rows > 0 AND n.new_rows >= 1 AS run_allowed
 FROM c, n
@@ -120,7 +120,7 @@ def increment_schedule(spark: SparkSession, tables_dir: str, max_rows: int = 300
 
 INCREMENT_LABEL_BALANCE_SQL = f"""
 WITH {CHAMPIONS_CTE},
-c AS (SELECT {_cursor_of_champion(DEFAULT_MODEL)} AS cursor),
+c AS (SELECT {cursor_of_champion_sql(DEFAULT_MODEL)} AS cursor),
 r AS (SELECT label FROM digit_records, c WHERE {CLEAN} AND ingest_timestamp > c.cursor)
 SELECT label, count(*) AS count, count(*) / sum(count(*)) OVER () AS share FROM r GROUP BY label
 """
@@ -181,9 +181,7 @@ def publish_sampled_messages(
     sizes = {p: len(range(p, n, partitions)) for p in range(min(n, partitions))}
     first = publish.claim_offsets(spark, path, topic, sizes)
     publish.write_topic(publish.to_messages(draws, topic, order="draw", partitions=partitions, first_offsets=first), path)
-    mine = F.lit(False)
-    for p, size in sizes.items():
-        mine |= (F.col("partition") == p) & F.col("offset").between(first[p], first[p] + size - 1)
+    mine = publish.written_in(first, sizes)
     return spark.read.schema(FEED_SCHEMA).parquet(path).where((F.col("topic") == F.lit(topic)) & mine).select(
         "key", "value", "topic", "partition", "offset", "timestamp"
     )

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlearn.operators import registry
+from feedlearn.operators.lineage import model_lineage as trace
 from feedlearn.operators.runlog import open_registry
 from feedlearn.plans.sqltext import CHAMPIONS_CTE, STAGES_CTE, cursor
+from feedlearn.session import shared_dir
 from feedlearn.sources.tables import TRANSITIONS
 
 #: A challenger must beat the champion's accuracy by more than this.
@@ -201,3 +203,35 @@ def promote_latest_challenger(
     log.commit(decide)
     after = registry.champions(log.versions(), log.transitions(), log.runs())
     return decided[0].join(after.select("model_name", F.col("champion_version").alias("new_champion")), "model_name")
+
+
+MODEL_LINEAGE_SQL = f"""
+WITH RECURSIVE {CHAMPIONS_CTE},
+v AS (SELECT model_name, version, r.start_time,
+             CASE WHEN isnan(new_samples_trained) THEN 0 ELSE coalesce(new_samples_trained, 0) END AS samples
+      FROM versions LEFT JOIN model_runs r USING (run_id)),
+p AS (SELECT v.model_name, v.version, v.samples, max(w.version) AS parent
+      FROM v LEFT JOIN v w ON w.model_name = v.model_name AND w.start_time < v.start_time
+        AND (SELECT arg_max(to_stage, changed_at) FROM events e WHERE e.model_name = w.model_name
+             AND e.version = w.version AND e.changed_at <= v.start_time) = 'Production'
+      GROUP BY ALL),
+walk AS (SELECT model_name, version, version AS at, 0 AS step FROM p
+         UNION ALL
+         SELECT k.model_name, k.version, p.parent, k.step + 1 FROM walk k
+         JOIN p ON p.model_name = k.model_name AND p.version = k.at WHERE p.parent IS NOT NULL),
+t AS (SELECT k.model_name, k.version, max(step)::INTEGER AS ancestors, arg_max(k.at, step) AS root,
+             sum(p.samples) AS samples_learned
+      FROM walk k JOIN p ON p.model_name = k.model_name AND p.version = k.at GROUP BY ALL)
+SELECT t.model_name, t.version, p.parent, ancestors, root, samples_learned,
+       EXISTS (SELECT 1 FROM walk k JOIN champions c ON c.model_name = k.model_name AND c.champion_version = k.version
+               WHERE k.model_name = t.model_name AND k.at = t.version) AS in_champion
+FROM t JOIN p USING (model_name, version)
+"""
+
+
+def model_lineage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each version's chain of champions that it was fine-tuned from, to see whose
+    training data the current champion carries."""
+    shared_dir(spark)
+    runs, versions, transitions = _tables(spark, tables_dir)
+    return trace(versions, transitions, runs)

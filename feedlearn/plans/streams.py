@@ -158,3 +158,15 @@ def live_monitor_report(spark: SparkSession, tables_dir: str, topic: str = DEFAU
         )
     )
     return monitor.read_report(spark, f"{out}/results")
+
+
+def ingest_valid_messages_once(
+    spark: SparkSession, tables_dir: str, topic: str = DEFAULT_TOPIC, out_dir: str | None = None
+) -> DataFrame:
+    """Store each valid message of a topic once, though producers retry and exports
+    overlap, and set bad ones aside in ``out_dir``/quarantine with their defect."""
+    out = out_dir or run_dir(spark, "ingest-once")
+    messages = read_topic_stream(spark, topic, table_path(tables_dir, MESSAGES))
+    paths = f"{out}/records", f"{out}/quarantine", f"{out}/checkpoint"
+    rolling.finish(ingest.start_ingest_once(messages, *paths, available_now=True))
+    return record_view(rolling.read_batches(spark, paths[0], RECORD_SCHEMA))

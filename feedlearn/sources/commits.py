@@ -27,8 +27,9 @@ def read_commits(spark: SparkSession, folder: str, schema: T.StructType) -> Data
         raise
 
 
-def commit(spark: SparkSession, folder: str, decide: Callable[[], DataFrame | None]) -> None:
+def commit(spark: SparkSession, folder: str, decide: Callable[[], DataFrame | None], one_file: bool = True) -> None:
     """Append the rows that ``decide`` returns, or nothing if it returns None.
+    Small commits go to ``one_file``; without it, every task writes its own.
 
     ``decide`` reads the table, and is called again if another writer has committed since.
     """
@@ -45,7 +46,7 @@ def commit(spark: SparkSession, folder: str, decide: Callable[[], DataFrame | No
         if rows is None:
             return
         written = hadoop.Path(root, f"_{uuid.uuid4().hex}")
-        rows.coalesce(1).write.parquet(written.toString())
+        (rows.coalesce(1) if one_file else rows).write.parquet(written.toString())
         try:
             context.rename(written, hadoop.Path(root, f"commit={number}"), no_overwrite)
             return

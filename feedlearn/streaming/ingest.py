@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedlearn.functions.codec import decode_frame
+from feedlearn.functions.codec import decode_frame, validate_frame
 from feedlearn.functions.records import (
     INGEST_DATE,
     INGEST_TS,
@@ -27,16 +27,21 @@ from feedlearn.functions.records import (
 )
 from feedlearn.functions.timefmt import latency_ms, utc_day
 from feedlearn.sources.topic import read_topic_stream
+from feedlearn.streaming.rolling import start_batches, write_batch
 
 
-def to_records(messages: DataFrame, clock: Column | None = None, exact_latency: bool = False) -> DataFrame:
+def to_records(
+    messages: DataFrame, clock: Column | None = None, exact_latency: bool = False, keep: list[str] | None = None
+) -> DataFrame:
     """Decode message values into the 66 fields, stamp the arrival time (one
-    value per micro-batch by default) and derive the latency in ms."""
+    value per micro-batch by default) and derive the latency in ms. Columns
+    of the message in ``keep`` follow."""
+    keep = keep or []
     arrival = clock if clock is not None else F.current_timestamp()
-    fields = decode_frame(messages.withColumn(INGEST_TS, arrival), "value", [INGEST_TS])
-    wide = fields.select(*widen("features"), LABEL, PRODUCE_TS, INGEST_TS)
+    fields = decode_frame(messages.withColumn(INGEST_TS, arrival), "value", [INGEST_TS, *keep])
+    wide = fields.select(*widen("features"), LABEL, PRODUCE_TS, INGEST_TS, *keep)
     return wide.withColumn(LATENCY, latency_ms(INGEST_TS, PRODUCE_TS, exact=exact_latency)).select(
-        *RECORD_COLUMNS
+        *RECORD_COLUMNS, *keep
     )
 
 
@@ -61,19 +66,32 @@ def start_ingest(
     ``exact_latency`` keeps the arrival time's microseconds in the latency
     instead of cutting it to whole seconds.
     """
-    spark = messages.sparkSession
-    spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     rows = to_records(messages, exact_latency=exact_latency)
     if partition_by_date:
         rows = rows.withColumn(INGEST_DATE, utc_day(INGEST_TS))
+    by = INGEST_DATE if partition_by_date else None
+    return start_store(rows, table_path, checkpoint_path, available_now, processing_time, query_name, by)
+
+
+def start_store(
+    rows: DataFrame,
+    table_path: str,
+    checkpoint_path: str,
+    available_now: bool = False,
+    processing_time: str | None = None,
+    query_name: str | None = None,
+    partition_by: str | None = None,
+) -> StreamingQuery:
+    """Start appending a stream of rows to a Parquet table, each exactly once."""
+    rows.sparkSession.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_path)
         .option("checkpointLocation", checkpoint_path)
     )
-    if partition_by_date:
-        writer = writer.partitionBy(INGEST_DATE)
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -115,6 +133,36 @@ def ingest_topic(
     return spark.read.schema(RECORD_SCHEMA).parquet(table_path)
 
 
+QUARANTINE = "partition int, offset bigint, value binary, status string"
+
+
+def start_ingest_once(
+    messages: DataFrame, records_path: str, quarantine_path: str, checkpoint_path: str, available_now: bool = False,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start an ingest that stores each valid message once, and sets bad ones aside.
+
+    Valid messages with the same bytes are one, however far apart they were sent. Bad
+    ones are known by their position, and keep their value and first defect. The stream's
+    state remembers a digest of every message, not the message; it grows with the topic,
+    so set the RocksDB state store. Each micro-batch writes folders of its own in both
+    tables, which a replay writes anew.
+    """
+    place = ["partition", "offset"]
+    judged = validate_frame(messages, "value", [*place, "value"]).drop("bad_fields")
+    valid = F.col("status") == "ok"
+    position = F.concat_ws(":", *place)
+    first = judged.withColumn("_name", F.when(valid, F.sha2("value", 256)).otherwise(position)).dropDuplicates(["_name"])
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()  # both tables come from one pass over the state
+        write_batch(to_records(batch.where(valid)), batch_id, records_path)
+        write_batch(batch.where(~valid).select(*place, "value", "status"), batch_id, quarantine_path)
+        batch.unpersist()
+
+    return start_batches(first, store, checkpoint_path, "append", available_now, processing_time)
+
+
 def produced_from_progress(progress: dict | None) -> int:
     """Messages produced so far, from a running Kafka query's progress: the
     sum over topic partitions of the source's latest end offsets (0 before

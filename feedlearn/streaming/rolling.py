@@ -16,6 +16,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlearn.functions.codec import validate_frame
@@ -69,7 +70,7 @@ def run_update_aggregate(
     finish(start_batches(aggregate, write, checkpoint_path, "update", available_now), drain=not available_now)
 
 
-def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_batches(spark: SparkSession, path: str, schema: str | T.StructType) -> DataFrame:
     """The rows of all micro-batches written to ``path``."""
     empty = spark.createDataFrame([], schema)
     try:

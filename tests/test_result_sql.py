@@ -2,7 +2,7 @@
 
 import pytest
 
-from feedlearn.plans import feed, increments, monitor, records, registry, streams
+from feedlearn.plans import feed, increments, models, monitor, records, registry, streams
 from tests.compare import assert_same
 from tests.conftest import tables
 
@@ -30,6 +30,8 @@ CASES = [
     (registry.next_model_version, registry.NEXT_MODEL_VERSION_SQL),
     (registry.promotion_replay, registry.PROMOTION_REPLAY_SQL),
     (registry.promote_latest_challenger, registry.PROMOTE_LATEST_CHALLENGER_SQL),
+    (registry.model_lineage, registry.MODEL_LINEAGE_SQL),
+    (models.feature_drift_since_champion, models.FEATURE_DRIFT_SINCE_CHAMPION_SQL),
     (registry.production_tenure, registry.PRODUCTION_TENURE_SQL),
     (registry.model_registry_view, registry.MODEL_REGISTRY_VIEW_SQL),
     (registry.run_outcome_summary, registry.RUN_OUTCOME_SUMMARY_SQL),
