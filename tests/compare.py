@@ -83,6 +83,13 @@ def spark_rows(sdf, digits: int = 9) -> tuple[list[str], list[tuple]]:
     return list(sdf.columns), rows_of([tuple(r) for r in sdf.collect()], digits)
 
 
+def alike(a, b, digits: int) -> bool:
+    """Equal, but for the last digit where rounding went different ways."""
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(alike(x, y, digits) for x, y in zip(a, b))
+    return a == b or (isinstance(a, float) and isinstance(b, float) and math.isclose(a, b, rel_tol=10.0 ** (1 - digits)))
+
+
 def assert_same(sdf, tables_dir: str, sql: str, digits: int = 9, ordered: bool = False) -> int:
     """Spark rows equal DuckDB rows (as multisets unless ``ordered``)."""
     cols, got = spark_rows(sdf, digits)
@@ -93,5 +100,5 @@ def assert_same(sdf, tables_dir: str, sql: str, digits: int = 9, ordered: bool =
     if not ordered:
         got, want = sorted(got, key=_key), sorted(want, key=_key)
     for a, b in zip(got, want):
-        assert a == b, (a, b)
+        assert alike(a, b, digits), (a, b)
     return len(got)
