@@ -93,7 +93,11 @@ def report(ticks: DataFrame) -> DataFrame:
     earlier = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     days = summed.groupBy("day").agg(*(F.sum(name).alias(name) for name in names))
     carried = days.select("day", *(F.coalesce(F.sum(name).over(earlier), F.lit(0)).alias(f"{name}_before") for name in names))
-    total = lambda name: (F.sum(name).over(inside) + F.col(f"{name}_before")).alias(f"{name}_total")
+    # A sum of two decimals needs a digit more, which must not come from those behind the point.
+    kind = lambda name: "decimal(36,9)" if "latency" in name else "bigint"
+    total = lambda name: (
+        F.sum(name).over(inside).cast(kind(name)) + F.col(f"{name}_before").cast(kind(name))
+    ).alias(f"{name}_total")
     out = summed.join(carried, "day").select("tick", "arrived", "stored", *(total(name) for name in names))
     mean = lambda latency, n: F.when(F.col(n) > 0, F.col(latency).cast("double") / F.col(n))
     return out.where("arrived > 0").select(
