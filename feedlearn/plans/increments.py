@@ -200,20 +200,14 @@ GROUP BY c.model_name, c.champion_version, c.cursor
 
 def retraining_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per registered model: the clean rows and micro-batches stored after its
-    champion's cursor, and the oldest of them, to decide when a cycle is due.
-
-    Rows are first reduced to one row per micro-batch; the small set of model
-    cursors (one per model) is then broadcast against the batches."""
+    champion's cursor, and the oldest of them, to decide when a cycle is due."""
     log = open_registry(spark, tables_dir)
     champs = registry.champions(log.versions(), log.transitions(), log.runs()).select(
         "model_name", "champion_version", "cursor"
     )
-    batches = increments.batch_sizes(clean_records(read_records(spark, tables_dir))).select(
-        F.col("ingest_timestamp").alias("_ts"), F.col("rows").alias("_n")
-    )
-    joined = batches.join(F.broadcast(champs), F.col("_ts") > F.col("cursor"), "right")
-    return joined.groupBy("model_name", "champion_version", "cursor").agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("waiting_rows"),
-        F.count("_ts").alias("waiting_batches"),
-        F.min("_ts").alias("oldest_waiting"),
+    cursors = [r[0] for r in champs.select(F.unix_micros("cursor")).distinct().collect()]
+    waiting = increments.waiting_after(clean_records(read_records(spark, tables_dir)), cursors)
+    found = spark.createDataFrame(waiting, "_us bigint, waiting_rows bigint, waiting_batches bigint, _oldest bigint")
+    return champs.join(F.broadcast(found), F.unix_micros("cursor") == F.col("_us")).select(
+        *champs.columns, "waiting_rows", "waiting_batches", F.timestamp_micros("_oldest").alias("oldest_waiting")
     )

@@ -274,3 +274,19 @@ def test_both_models_are_compared_on_the_same_rows(spark):
     assert trained.champion_correct == untrained.champion_correct < trained.challenger_correct and trained.promote
     new = learning.champion_vs_challenger_same_rows(spark, folder, model_name="new").first()
     assert (new.champion_version, new.champion_correct, new.champion_accuracy) == (None, None, 0.0)
+
+
+def test_confusion_matrix_equals_counting_by_hand(spark, scored):
+    folder, rows, z = scored
+    labels = [None if pd.isna(v) else int(v) for v in rows["label"]]
+    want = Counter(zip(labels, np.argmax(z, axis=1).tolist()))
+    got = {(r["label"], r["prediction"]): r["count"] for r in models.confusion_matrix(spark, folder).collect()}
+    assert {k: n for k, n in got.items() if n} == want
+
+
+def test_fine_tuning_starts_from_the_champions_weights(spark):
+    folder = tables("sf0.01")
+    champion = models.resolve_model(spark, folder)
+    untrained = learning.fine_tune_champion(spark, folder, epochs=0).first()
+    assert untrained.start_version == champion.version
+    np.testing.assert_array_equal(untrained.weights, champion.weights)

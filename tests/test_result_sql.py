@@ -53,3 +53,8 @@ CASES = [
 def test_matches_result_sql(spark, job, sql, scale):
     folder = tables(scale)
     assert_same(job(spark, folder), folder, sql)
+
+
+def test_label_distribution_comes_in_order(spark):
+    folder = tables("sf0.01")
+    assert_same(records.label_distribution(spark, folder), folder, records.LABEL_DISTRIBUTION_SQL, ordered=True)
