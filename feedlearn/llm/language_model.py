@@ -148,34 +148,43 @@ def _ends(ordered: np.ndarray, parts: int) -> list[int]:
     return [0, *np.searchsorted(ordered, edges).tolist(), len(ordered)]
 
 
-def _numbered(contexts: np.ndarray, followers: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Distinct contexts, distinct pairs as (number of the context, follower), first places and inverse."""
-    distinct, number = np.unique(contexts, return_inverse=True)
-    keys = (number.astype(np.uint64) << _FOLLOWER_BITS) | followers
-    return distinct, *np.unique(keys, return_index=True, return_inverse=True)
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Like ``np.unique`` with first places and inverse, as 32-bit numbers and with fewer copies at a time."""
+    order = np.argsort(values, kind="stable").astype(np.int32)
+    ordered = values[order]
+    fresh = np.ones(len(values), bool)
+    fresh[1:] = ordered[1:] != ordered[:-1]
+    distinct, first = ordered[fresh], order[fresh]
+    del ordered
+    inverse = np.empty(len(values), np.int32)
+    inverse[order] = np.cumsum(fresh, dtype=np.int32) - np.int32(1)
+    return distinct, first, inverse
 
 
 class Chunk:
     """The words of a chunk of texts, and, once their counts are known, its pairs.
 
     A part of a table is a range of hashes, so what is in order is also in the order of parts.
+    Millions of words share a task's memory with what they are compared with, so each is kept
+    as its 32-bit number among the chunk's distinct ones.
     """
 
     def __init__(self, texts: pa.Table, parts: int):
         self.parts = parts
-        before, after, sizes = [], [], []
+        after, sizes = [], []
         self.ids = []
         for batch in texts.to_batches():
             for part, data, offsets in text_blocks(batch, "text"):
                 hashes, bounds = word_hashes(data, offsets)
-                before.append(np.insert(hashes, bounds[:-1], _START))
                 after.append(np.insert(hashes, bounds[1:], _END))
                 sizes.append(np.diff(bounds) + 1)
                 self.ids.append(part.column("doc_id"))
-        self.sizes, self.before, self.after = map(np.concatenate, (sizes, before, after))
-        self.row = np.repeat(np.arange(len(self.sizes)), self.sizes)
+        self.sizes, hashes = np.concatenate(sizes), np.concatenate(after)
+        del after
+        self.words, _, self.word = _distinct(hashes)
+        del hashes
+        self.row = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
         self.learns = texts.column("learns").to_numpy()[self.row]
-        self.words, self.word = np.unique(self.after, return_inverse=True)
         self.word_ends = _ends(self.words, parts)
 
     def read(self, replies: pa.Table, name: str, ends: list[int], kind: type) -> np.ndarray:
@@ -192,22 +201,31 @@ class Chunk:
         ``counts`` are those of ``words``, and ``spread`` the number of parts that share the
         pairs of each as a context. All of these are asked for their sums.
         """
-        self.count = counts[self.word]
+        self.counts = counts
+        # Before a text's first word stands the end of another text. It is as frequent as the start, and stands for it.
+        before = np.roll(self.word, 1)
+        held = np.bincount(before, minlength=len(self.words)) > 0
+        number = (np.cumsum(held) - 1).astype(np.uint64) << _FOLLOWER_BITS
+        self.contexts = self.words[held]
+        self.contexts[self.contexts == _END] = _START
         # A word's count tells it from others as well, so half of its hash will do.
-        follower = (self.after >> np.uint64(32)) | (np.minimum(self.count, 255).astype(np.uint64) << np.uint64(32))
-        self.contexts, self.keys, self.first, self.inverse = _numbered(self.before, follower)
-        self.context = (self.keys >> _FOLLOWER_BITS).astype(np.int64)
-        # A text's start is as frequent as its end.
-        held = np.where(self.contexts == _START, _END, self.contexts)
-        spread = spread[np.searchsorted(self.words, held)].astype(np.int64)
+        follower = (self.words >> np.uint64(32)) | (np.minimum(counts, 255).astype(np.uint64) << np.uint64(32))
+        keys = number[before]
+        del before
+        keys |= follower[self.word]
+        self.keys, first, self.inverse = _distinct(keys)
+        del keys
+        self.follower_count = counts[self.word[first]]
+        self.context = (self.keys >> _FOLLOWER_BITS).astype(np.int32)
+        spread = spread[held].astype(np.int64)
         begin = np.cumsum(spread) - spread
         owner = np.repeat(np.arange(len(spread)), spread)
         home = np.repeat(np.arange(self.parts), np.diff(_ends(self.contexts, self.parts)))
         part = (home[owner] + np.arange(len(owner)) - begin[owner]) % self.parts
         order = np.argsort(part, kind="stable")
-        rank = np.argsort(order, kind="stable")
+        rank = np.argsort(order, kind="stable").astype(np.int32)
         place = rank[begin[self.context] + self.keys.astype(np.uint32) % spread[self.context]]
-        self.order = np.argsort(place, kind="stable")
+        self.order = np.argsort(place, kind="stable").astype(np.int32)
         self.asked = owner[order]
         self.runs = np.bincount(place, minlength=len(order))
         self.context_ends = np.searchsorted(part[order], np.arange(self.parts + 1)).tolist()
@@ -281,7 +299,7 @@ def score_texts(
     def count_words(table: pa.Table) -> pa.Table:
         asked = table.to_pylist()
         keys = [np.cumsum(_unpack(row["words"], row["n_words"], np.uint64), dtype=np.uint64) for row in asked]
-        _, inverse = np.unique(np.concatenate(keys), return_inverse=True)
+        _, _, inverse = _distinct(np.concatenate(keys))
         total, unlearned = (
             np.bincount(inverse, np.concatenate([_unpack(row[name], row["n_words"], np.uint32) for row in asked]), 1).astype(np.int64)
             for name in ("n", "unlearned")
@@ -303,7 +321,7 @@ def score_texts(
         chunk = Chunk(table, parts)
         pair_up(chunk, counts)
         n = np.bincount(chunk.inverse, chunk.learns, len(chunk.keys)).astype(np.uint32)[chunk.order]
-        follower, count = chunk.keys.astype(np.uint32)[chunk.order], chunk.count[chunk.first][chunk.order]
+        follower, count = chunk.keys.astype(np.uint32)[chunk.order], chunk.follower_count[chunk.order]
         contexts = chunk.contexts[chunk.asked]
         rows = []
         for part in range(parts):
@@ -323,7 +341,7 @@ def score_texts(
         count = column("count", "n_pairs", np.int64)
         keys = np.repeat(number, column("runs", "n_contexts", np.uint32)).astype(np.uint64) << _FOLLOWER_BITS
         keys |= column("followers", "n_pairs", np.uint32).astype(np.uint64) | (np.minimum(count, 255).astype(np.uint64) << np.uint64(32))
-        keys, first, inverse = np.unique(keys, return_index=True, return_inverse=True)
+        keys, first, inverse = _distinct(keys)
         total = np.bincount(inverse, column("n", "n_pairs", np.uint32), len(keys)).astype(np.int64)
         sums = context_sums((keys >> _FOLLOWER_BITS).astype(np.int64), total, plain(count[first]), len(distinct))
         seen = counts_of_counts(total).tobytes()
@@ -353,14 +371,14 @@ def score_texts(
         n[chunk.order] = chunk.read(summed, "pairs", chunk.pair_ends, np.int64)
         sums = [np.bincount(chunk.asked, chunk.read(summed, name, chunk.context_ends, float), len(chunk.contexts)) for name in _SUMS]
         p, weight = weigh(chunk.context, n, np.stack(sums), factors)
-        value = np.log10(np.where(p > 0, p, weight[chunk.context] * plain(chunk.count[chunk.first])))
+        value = np.log10(np.where(p > 0, p, weight[chunk.context] * plain(chunk.follower_count)))
         return pa.table(
             {
                 "doc_id": pa.chunked_array(chunk.ids),
                 "n_tokens": chunk.sizes,
-                "n_known": chunk.by_text(chunk.count > 0).astype(np.int64),
+                "n_known": chunk.by_text((chunk.counts > 0)[chunk.word]).astype(np.int64),
                 "train_tokens": np.full(len(chunk.sizes), tokens, np.int64),
-                "base_score": chunk.by_text(np.log10((chunk.count + 0.5) / scale)),
+                "base_score": chunk.by_text(np.log10((chunk.counts + 0.5) / scale)[chunk.word]),
                 "score": chunk.by_text(value[chunk.inverse]),
             }
         )
