@@ -100,6 +100,15 @@ def test_version_accuracy_counts_every_version(spark):
         assert 0 <= r["correct"] <= r["rows"]
 
 
+def test_version_accuracy_holds_the_versions_of_one_pass(spark, monkeypatch):
+    folder, together, score = tables("sf0.001"), [], scoring.version_accuracy
+    whole = {tuple(r) for r in models.version_accuracy(spark, folder).collect()}
+    monkeypatch.setattr(scoring, "MAX_PARAMS_PER_PASS", 6000)
+    monkeypatch.setattr(scoring, "version_accuracy", lambda rows, some: together.append(len(some)) or score(rows, some))
+    assert {tuple(r) for r in models.version_accuracy(spark, folder).collect()} == whole
+    assert sum(together) == len(whole) > 2 and max(together) <= 2
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     layers = [6, 5, 4, 3]
