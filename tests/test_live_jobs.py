@@ -151,6 +151,17 @@ def test_compaction_keeps_every_bit(spark, tmp_path):
     assert once.where("ingest_date != to_date(ingest_timestamp)").isEmpty()
 
 
+def test_compaction_gives_each_file_a_task_of_its_own(spark, tmp_path):
+    rows = spark.read.parquet(f"{tables('sf0.001')}/digit_records.parquet").limit(600)
+    # Made up for the test: some rows never got an arrival time.
+    rows = rows.union(rows.limit(50).withColumn("ingest_timestamp", F.lit(None).cast("timestamp")))
+    rows.write.parquet(f"{tmp_path}/given")
+    once = compact_records(spark.read.parquet(f"{tmp_path}/given"), f"{tmp_path}/once", most_rows=20)
+    assert once.count() == 650 and once.where("ingest_date IS NULL").count() == 50
+    files = [r["file_path"].rsplit("/", 1)[1] for r in once.select("_metadata.file_path").distinct().collect()]
+    assert len({name.split("-")[1] for name in files}) == len(files) > 30
+
+
 def test_compacted_store_equals_its_sql(spark):
     assert_same(records.compact_record_store(spark, tables("odd")), tables("odd"), records.COMPACT_RECORD_STORE_SQL)
 
