@@ -83,6 +83,13 @@ def test_epoch_batches_laws(small):
     assert Counter(map(repr, moved)) == Counter(map(repr, out))
 
 
+def test_epochs_of_many_rows_take_more_shards(small, monkeypatch):
+    monkeypatch.setattr(sampling, "SORTED_ROWS", 100, raising=False)
+    out = sampling.epoch_batches(small, epochs=3, batch_size=8, seed=1)
+    tasks = [r["count"] for r in out.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) == 3 * small.count() and max(tasks) < 250
+
+
 def test_draws_take_rows_as_they_are(small):
     draws = sampling.sample_with_replacement(small, 4000, seed=2).collect()
     assert sorted(r["draw"] for r in draws) == list(range(4000))
