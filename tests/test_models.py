@@ -109,6 +109,19 @@ def test_version_accuracy_holds_the_versions_of_one_pass(spark, monkeypatch):
     assert sum(together) == len(whole) > 2 and max(together) <= 2
 
 
+def test_models_that_learn_together_equal_those_that_learn_alone():
+    rng = np.random.default_rng(1)
+    layers, rates = [6, 5, 4, 3], [0.001, 0.02]
+    flat = np.stack([mlp.init_params(layers, rng)] * 2)
+    x, y = rng.normal(size=(70, 6)), rng.integers(0, 3, size=70)
+    zero = np.zeros_like(flat)
+    *both, steps, losses = mlp.adam_epoch(layers, flat, zero, zero, 0, x, y, np.arange(70), lr=np.array(rates)[:, None])
+    for k, rate in enumerate(rates):
+        *alone, n, own = mlp.adam_epoch(layers, flat[k], zero[k], zero[k], 0, x, y, np.arange(70), lr=rate)
+        assert n == steps == 3 and np.allclose([loss[k] for loss in losses], own, rtol=1e-12)
+        assert all(np.allclose(a[k], b, rtol=1e-12, atol=1e-15) for a, b in zip(both, alone, strict=True))
+
+
 def test_gradient_matches_finite_differences():
     rng = np.random.default_rng(0)
     layers = [6, 5, 4, 3]
