@@ -9,11 +9,13 @@ produce_timestamp. Decoding is strict about types:
 * a value that is not one JSON object gives null in every field.
 
 Spark's typed JSON reader gives exactly this, except that it also reads the
-strings "NaN" and "Infinity" as numbers. Each value is therefore parsed
-twice: typed, and as raw member text, where a JSON string comes back
-unquoted while the JSON reader writes the non-finite literals back quoted.
-A non-finite value whose raw text is unquoted came from a string and is
-dropped.
+strings "NaN" and "Infinity" as numbers, and stops after the first value. A
+plain message, as producers send it, has neither such strings nor further
+text, so one typed parse is enough to decode it. Any other is first tested
+for being one JSON value, then parsed twice: typed, and as raw member text,
+where a JSON string comes back unquoted while the JSON reader writes the
+non-finite literals back quoted. A non-finite value whose raw text is
+unquoted came from a string and is dropped.
 """
 
 from __future__ import annotations
@@ -27,8 +29,8 @@ from feedlearn.functions.records import FEATURES, LABEL, MESSAGE_FIELDS, PRODUCE
 # Words the typed reader accepts as non-finite numbers when given as strings.
 NON_FINITE_WORDS = ["NaN", "+NaN", "-NaN", "Infinity", "+Infinity", "-Infinity", "+INF", "-INF", "INF"]
 
-TYPED_SCHEMA = message_schema()
 CORRUPT = "_corrupt_record"
+TYPED_SCHEMA = message_schema().add(CORRUPT, T.StringType())
 RAW_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in MESSAGE_FIELDS] + [T.StructField(CORRUPT, T.StringType())]
 )
@@ -53,9 +55,22 @@ def message_text(value: str | Column = "value") -> Column:
     return F.when(single, text)
 
 
+def is_plain(text: str | Column) -> Column:
+    """Whether a text that parses as an object has nothing after it, and no string
+    that the typed reader takes for a number.
+
+    Its only closing brace is the last character. Strings that are non-finite words
+    end in N, F or y, unless they are escaped. Some texts that fail are sound too.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    words = t.contains('N"') | t.contains('F"') | t.contains('y"') | t.contains("\\")
+    return t.startswith("{") & (F.locate("}", t) == F.length(t)) & ~words
+
+
 def typed_fields(text: str | Column) -> Column:
-    """Struct of the 66 fields as read by the typed JSON reader."""
-    return F.from_json(text, TYPED_SCHEMA, STRICT)
+    """Struct of the 66 fields as read by the typed JSON reader. Its
+    ``_corrupt_record`` is set when the text or any field could not be read."""
+    return F.from_json(text, TYPED_SCHEMA, {**STRICT, "columnNameOfCorruptRecord": CORRUPT})
 
 
 def raw_fields(text: str | Column) -> Column:
@@ -79,24 +94,34 @@ def strict_doubles(typed: Column, raw: Column, names: list[str]) -> Column:
     r = F.array(*[raw[c] for c in names])
     words = F.array(*[F.lit(w) for w in NON_FINITE_WORDS])
     fix = F.transform(F.arrays_zip(t.alias("t"), r.alias("r")), lambda p: strict_double(p["t"], p["r"]))
-    return F.when(F.coalesce(F.arrays_overlap(r, words), F.lit(False)), fix).otherwise(t)
+    found = raw.isNotNull() & F.coalesce(F.arrays_overlap(r, words), F.lit(False))
+    return F.when(found, fix).otherwise(t)
 
 
 def decode_columns() -> list[Column]:
     """Decoded ``features`` array, ``label`` and ``produce_timestamp`` from
     the ``_typed`` and ``_raw`` parse columns."""
     typed, raw = F.col("_typed"), F.col("_raw")
+    produced = F.when(raw.isNull(), typed[PRODUCE_TS]).otherwise(strict_double(typed[PRODUCE_TS], raw[PRODUCE_TS]))
     return [
         strict_doubles(typed, raw, FEATURES).alias("features"),
         typed[LABEL].alias(LABEL),
-        strict_double(typed[PRODUCE_TS], raw[PRODUCE_TS]).alias(PRODUCE_TS),
+        produced.alias(PRODUCE_TS),
     ]
 
 
 def with_parses(df, value: str = "value", keep: list | None = None):
-    """Project the typed and raw parses of ``value`` as ``_typed``/``_raw``."""
-    texts = df.select(*(keep or []), message_text(value).alias("_text"))
-    return texts.select(*(keep or []), typed_fields("_text").alias("_typed"), raw_fields("_text").alias("_raw"))
+    """Project the typed and raw parses of ``value`` as ``_typed``/``_raw``.
+    Plain messages need no raw parse; theirs is null."""
+    keep = keep or []
+    text = F.col(value).cast("string")
+    first = df.select(*keep, F.when(F.is_valid_utf8(text), text).alias("_text")).select(
+        *keep, "_text", typed_fields("_text").alias("_first")
+    )
+    sound = F.coalesce(is_plain("_text") & F.col("_first").isNotNull() & F.col("_first")[CORRUPT].isNull(), F.lit(False))
+    tested = first.select(*keep, "_first", sound.alias("_sound"), F.when(~sound, message_text("_text")).alias("_text"))
+    typed = F.when(F.col("_sound"), F.col("_first")).otherwise(typed_fields("_text"))
+    return tested.select(*keep, typed.alias("_typed"), raw_fields("_text").alias("_raw"))
 
 
 def decode_frame(df, value: str = "value", keep: list[str] | None = None):

@@ -193,3 +193,15 @@ def test_only_one_json_object_in_valid_text_decodes(spark):
     assert labels == {good: 3} | dict.fromkeys(bad)
     statuses = {bytes(r.value): r.status for r in validate_frame(df, keep=["value"]).collect()}
     assert statuses == {good: "missing_field"} | bad
+
+
+def test_plain_messages_are_parsed_once(spark):
+    from feedlearn.functions.codec import with_parses
+
+    # Messages made up for the test; all but the first need a second look.
+    odd = [message(pixel_5="NaN"), message(label="3"), message(extra="}"), message() + " {}", message() + "\n"]
+    df = spark.createDataFrame([(i, v.encode()) for i, v in enumerate([message(), *odd])], "id int, value binary")
+    parsed = {r["id"]: r for r in with_parses(df, keep=["id"]).selectExpr("id", "_typed.label", "_raw.label AS raw").collect()}
+    assert (parsed[0]["label"], parsed[0]["raw"]) == (3, None)
+    assert [parsed[i]["raw"] for i in range(1, 6)] == ["3", "3", "3", None, "3"]
+    assert [parsed[i]["label"] for i in range(1, 6)] == [3, None, 3, None, 3]
